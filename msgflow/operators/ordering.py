@@ -12,9 +12,13 @@ operators get the same answers in parallel:
    partition, so its size is bounded by the partition count, not by the data;
    it is broadcast back to carry offsets and boundary rows across partitions.
 
-Both branches read the same range exchange, which Spark plans once and reuses.
-Neighbour values are only taken from ordering columns, so rows that tie on
-every ordering column are interchangeable.
+Range bounds come from sampling whose seed depends on the plan, so two
+exchanges of the same data may split it differently. The split runs are
+therefore written once with a reliable ``checkpoint()`` (to the session's
+checkpoint folder) and every branch reads that copy: the counts, boundary rows
+and positions always describe the same partitions, also after an executor is
+lost. Neighbour values are only taken from ordering columns, so rows that tie
+on every ordering column are interchangeable.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from msgflow.session import checkpoint_dir
+
 _PART = "_range_part"
 _POS = "_range_pos"
 _LOCAL = "_range_local"
@@ -40,7 +46,9 @@ def range_sorted(df: DataFrame, order: list[Column], num_partitions: int | None
     s = s.withColumn(_PART, F.spark_partition_id())
     s = s.withColumn(_POS, F.monotonically_increasing_id())
     # monotonically_increasing_id is (partition id << 33) + row index in the partition.
-    return s.withColumn(_LOCAL, F.col(_POS) - F.shiftleft(F.col(_PART).cast("bigint"), 33))
+    s = s.withColumn(_LOCAL, F.col(_POS) - F.shiftleft(F.col(_PART).cast("bigint"), 33))
+    checkpoint_dir(df.sparkSession)
+    return s.checkpoint(eager=True)
 
 
 def global_row_number(
