@@ -83,4 +83,6 @@ def completeness_report(messages: DataFrame, statuses: DataFrame, run_at: dt.dat
     )
 
 
-REPORT_ORDER = [F.col("issue_count").desc(), F.col("inserted_at").desc_nulls_first()]
+def report_order() -> list:
+    """Most issues first, then the newest insertion time (NULL first)."""
+    return [F.col("issue_count").desc(), F.col("inserted_at").desc_nulls_first()]

@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgflow.functions.text import char_length, has_media
+from msgflow.operators.lifecycle import tie_breakers
 from msgflow.operators.ordering import global_row_number
+from msgflow.schemas import MESSAGES_SCHEMA
 
-FEED_ORDER = [
-    F.col("external_timestamp").asc_nulls_last(),
-    F.col("id").asc_nulls_last(),
-    F.col("inserted_at").asc_nulls_last(),
-    F.col("updated_at").asc_nulls_last(),
-]
+def feed_order() -> list:
+    """Time order of the feed: external time (NULL last), id, insertion time
+    (NULL last), update time, then the other columns."""
+    return [
+        F.col("external_timestamp").asc_nulls_last(),
+        F.col("id").asc_nulls_last(),
+        F.col("inserted_at").asc_nulls_last(),
+        F.col("updated_at").asc_nulls_last(),
+        *tie_breakers(MESSAGES_SCHEMA.names, ["external_timestamp", "id", "inserted_at", "updated_at"]),
+    ]
 
 
 def _numbered(messages: DataFrame) -> DataFrame:
-    return global_row_number(messages, FEED_ORDER, name="_feed_number")
+    return global_row_number(messages, feed_order(), name="_feed_number")
 
 
 def message_feed(messages: DataFrame) -> DataFrame:

@@ -50,14 +50,21 @@ def stage_messages(messages: DataFrame) -> DataFrame:
     return renamed.select(*STAGED_MESSAGE_COLUMNS)
 
 
+def tie_breakers(columns: list[str], used: list[str]) -> list:
+    """The remaining columns, ascending with NULL first: a total order, so that
+    rows tied on every key still resolve the same way on every run."""
+    return [F.col(c).asc_nulls_first() for c in columns if c not in used]
+
+
 def version_order() -> list:
     """Newest version first: NULL inserted_at counts as newest, then the greatest
-    updated_at, then the smallest uuid."""
-    return [
+    updated_at, then the smallest uuid (then the other columns)."""
+    keys = [
         F.col("inserted_at").desc_nulls_first(),
         F.col("updated_at").desc_nulls_first(),
         F.col("message_uuid").asc_nulls_last(),
     ]
+    return keys + tie_breakers(STAGED_MESSAGE_COLUMNS, ["inserted_at", "updated_at", "message_uuid"])
 
 
 def latest_message_version(messages: DataFrame) -> DataFrame:
@@ -89,8 +96,9 @@ def stage_statuses(statuses: DataFrame) -> DataFrame:
         F.col("timestamp").alias("status_timestamp"),
         F.col("inserted_at").alias("status_inserted_at"),
     )
+    keys = [F.col("status_timestamp").asc_nulls_last(), F.col("status_id").asc_nulls_last()]
     w = Window.partitionBy("message_uuid").orderBy(
-        F.col("status_timestamp").asc_nulls_last(), F.col("status_id").asc_nulls_last()
+        *keys, *tie_breakers(staged.columns, ["status_timestamp", "status_id", "message_uuid"])
     )
     return staged.withColumn("status_sequence", F.row_number().over(w).cast("bigint"))
 

@@ -2,7 +2,8 @@ SELECT id, status, "timestamp", uuid, message_uuid, message_id, number_id, inser
 FROM (
     SELECT *, row_number() OVER (
         PARTITION BY message_id, status
-        ORDER BY "timestamp" DESC NULLS LAST, id DESC NULLS LAST, inserted_at DESC NULLS LAST
+        ORDER BY "timestamp" DESC NULLS LAST, id DESC NULLS LAST, inserted_at DESC NULLS LAST,
+                 uuid ASC NULLS FIRST, message_uuid ASC NULLS FIRST, number_id ASC NULLS FIRST, updated_at ASC NULLS FIRST
     ) AS rn
     FROM statuses
 )

@@ -25,8 +25,8 @@ def completeness_report(
         table(spark, data_dir, "messages"), table(spark, data_dir, "statuses"), run_at
     )
     target = VersionedTable(spark, out_root or run_path(spark, "completeness_report"))
-    target.write(report.orderBy(*completeness.REPORT_ORDER))
-    return target.read().orderBy(*completeness.REPORT_ORDER)
+    target.write(report.orderBy(*completeness.report_order()))
+    return target.read().orderBy(*completeness.report_order())
 
 
 def message_feed(spark: SparkSession, data_dir: str) -> DataFrame:

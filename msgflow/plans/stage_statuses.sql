@@ -8,7 +8,8 @@ SELECT id AS status_id,
        "timestamp" AS status_timestamp,
        inserted_at AS status_inserted_at,
        row_number() OVER (
-           PARTITION BY lower(message_uuid) ORDER BY "timestamp" ASC NULLS LAST, id ASC
+           PARTITION BY lower(message_uuid) ORDER BY "timestamp" ASC NULLS LAST, id ASC, uuid ASC NULLS FIRST, message_id ASC NULLS FIRST,
+                    number_id ASC NULLS FIRST, status ASC NULLS FIRST, updated_at ASC NULLS FIRST, inserted_at ASC NULLS FIRST
        ) AS status_sequence
 FROM statuses
 WHERE status IS NOT NULL

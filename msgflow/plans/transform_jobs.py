@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from msgflow.functions.arith import safe_add, safe_divide, width_bucket as bucket_of
 from msgflow.functions.keys import surrogate_key as key_of
 from msgflow.operators import transforms
+from msgflow.operators.lifecycle import tie_breakers
+from msgflow.schemas import STATUSES_SCHEMA
 from msgflow.plans.common import lifecycle, table
 from msgflow.sources import fs
 from msgflow.sources.tables import table_path
@@ -47,7 +49,12 @@ def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return transforms.deduplicate(
         table(spark, data_dir, "statuses"),
         ["message_id", "status"],
-        [F.col("timestamp").desc_nulls_last(), F.col("id").desc_nulls_last(), F.col("inserted_at").desc_nulls_last()],
+        [
+            F.col("timestamp").desc_nulls_last(),
+            F.col("id").desc_nulls_last(),
+            F.col("inserted_at").desc_nulls_last(),
+            *tie_breakers(STATUSES_SCHEMA.names, ["timestamp", "id", "inserted_at", "message_id", "status"]),
+        ],
     )
 
 

@@ -64,13 +64,19 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, rows
 
 
-def assert_same(df, con, sql: str, ordered: bool = False) -> None:
+def assert_same(df, con, sql: str, order_keys: list[str] | None = None) -> None:
+    """Same columns and the same rows as a multiset; with ``order_keys`` the
+    sequence of those columns must also agree (ties may come in any order)."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(con, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
-    if not ordered:
-        s_rows = sorted(s_rows, key=_key)
-        d_rows = sorted(d_rows, key=_key)
+    if order_keys:
+        idx = [s_cols.index(k) for k in order_keys]
+        s_seq = [tuple(r[i] for i in idx) for r in s_rows]
+        d_seq = [tuple(r[i] for i in idx) for r in d_rows]
+        assert s_seq == d_seq, "row order differs"
+    s_rows = sorted(s_rows, key=_key)
+    d_rows = sorted(d_rows, key=_key)
     assert len(s_rows) == len(d_rows), f"row count {len(s_rows)} vs {len(d_rows)}"
     for a, b in zip(s_rows, d_rows):
         assert a == b, f"first differing row:\n spark {a}\n duck  {b}"
