@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from msgflow.operators import lifecycle as lc
-from msgflow.plans.common import lifecycle, table
+from msgflow.plans.common import lifecycle_plan, table
 from msgflow.session import run_path
 from msgflow.sources.versioned import VersionedTable
 
@@ -18,7 +18,7 @@ def build_message_lifecycle(spark: SparkSession, data_dir: str, warehouse: str |
     """
     root = warehouse or run_path(spark, "warehouse")
     history = VersionedTable(spark, f"{root}/int_messages_with_status_history")
-    history.write(lifecycle(spark, data_dir))
+    history.write(lifecycle_plan(spark, data_dir))
     published = VersionedTable(spark, f"{root}/dim_messages")
     published.write(history.read())
     return published.read()

@@ -45,3 +45,23 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
         if st.isFile():
             out.append((str(st.getPath().toString()), int(st.getModificationTime())))
     return sorted(out)
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of every file (path, size, modification time) below ``paths``.
+
+    Equal fingerprints mean the inputs have not changed, so a table derived
+    from them can be reused.
+    """
+    import hashlib
+
+    entries = []
+    for path in paths:
+        fs, hpath = _fs_and_path(spark, path)
+        if not fs.exists(hpath):
+            raise FileNotFoundError(path)
+        it = fs.listFiles(hpath, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
