@@ -73,7 +73,13 @@ def latest_message_version(messages: DataFrame) -> DataFrame:
     Planned as a top-1 window, which Spark runs as a partial group limit before
     the shuffle on the id and a final one after it.
     """
-    staged = stage_messages(messages)
+    return pick_latest(stage_messages(messages))
+
+
+def pick_latest(staged: DataFrame) -> DataFrame:
+    """The latest of staged message versions per id; the choice is a total
+    order, so picking from any split of the versions and then again from the
+    winners gives the same row."""
     w = Window.partitionBy("message_id").orderBy(*version_order())
     return (
         staged.withColumn("_version_rank", F.row_number().over(w))
@@ -126,8 +132,19 @@ def message_status_history(messages: DataFrame, statuses: DataFrame) -> DataFram
     Messages without statuses stay (times NULL, ``has_delete_log`` 0); statuses
     of unknown ids are dropped by the left join.
     """
-    latest = latest_message_version(messages)
-    pivot = status_pivot(statuses)
+    return lifecycle_rows(latest_message_version(messages), status_pivot(statuses))
+
+
+def merge_pivots(pivots: DataFrame) -> DataFrame:
+    """Combine partial status pivots of the same ids (latest times, any deletion)."""
+    return pivots.groupBy("message_id").agg(
+        *[F.max(f"{s}_at").alias(f"{s}_at") for s in PIVOT_STATUSES],
+        F.max("is_deleted_status").cast("int").alias("is_deleted_status"),
+    )
+
+
+def lifecycle_rows(latest: DataFrame, pivot: DataFrame) -> DataFrame:
+    """Lifecycle rows from latest staged versions and their status pivot."""
     joined = latest.join(pivot, on="message_id", how="left")
     return joined.select(
         F.lower("message_uuid").alias("uuid"),

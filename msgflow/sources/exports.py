@@ -112,23 +112,38 @@ def parse_snapshot(
     day = day or latest_snapshot_day(lines, prefix)
     rows = lines.filter(F.col("file_name").startswith(f"{prefix}_{day}-")).filter(F.col("line_no") > 0)
     rows = rows.filter(snapshot_day_of(prefix) == day)
-    tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
-    cells = F.transform("fields", lambda c: F.when(F.array_contains(tokens, c), F.lit(None)).otherwise(c))
-    rows = rows.select("file_name", "line_no", cells.alias("cells"))
-    rows = rows.filter(~F.forall("cells", lambda c: c.isNull()))
-
     width = len(schema.fields)
-    typed_cols, problems = [], [F.when(F.size("cells") != width, F.lit(f"expected {width} cells"))]
+    # One column per cell position, with missing-value tokens turned into NULL.
+    # Cells are taken one by one (not by transforming the whole array) so the
+    # optimizer never repeats an array-wide expression for every position.
+    cells = []
+    for i in range(width):
+        raw = F.get(F.col("fields"), i)
+        cells.append(F.when(raw.isin(MISSING_TOKENS), F.lit(None)).otherwise(raw).alias(f"_c{i}"))
+    rows = rows.select("file_name", "line_no", F.size("fields").alias("_width"), *cells)
+    rows = rows.filter(F.coalesce(*[F.col(f"_c{i}") for i in range(width)]).isNotNull() | (F.col("_width") > width))
+
+    # Typed values in their own projection, then the rule checks over cells and
+    # values: each expression is planned once instead of being repeated in
+    # every place that reads it.
+    rows = rows.select(
+        "file_name",
+        "line_no",
+        "_width",
+        *[F.col(f"_c{i}") for i in range(width)],
+        *[_typed(F.col(f"_c{i}"), f, uuid_columns).cast(f.dataType).alias(f"_v{i}") for i, f in enumerate(schema.fields)],
+    )
+    problems = [F.when(F.col("_width") != width, F.lit(f"expected {width} cells"))]
     for i, field in enumerate(schema.fields):
-        cell = F.col("cells")[i]
-        value = _typed(cell, field, uuid_columns)
-        typed_cols.append(value.cast(field.dataType).alias(field.name))
+        cell, value = F.col(f"_c{i}"), F.col(f"_v{i}")
         bad = cell.isNotNull() & value.isNull()
         if field.name in required_uuid:
             bad = bad | cell.isNull()
         problems.append(F.when(bad, F.lit(f"bad {field.name}")))
     reasons = F.array_join(F.array_compact(F.array(*problems)), "; ")
-    checked = rows.select("file_name", "line_no", reasons.alias("reason"), *typed_cols)
+    checked = rows.select(
+        "file_name", "line_no", reasons.alias("reason"), *[F.col(f"_v{i}").alias(f.name) for i, f in enumerate(schema.fields)]
+    )
     good = checked.filter(F.col("reason") == "").select(*[f.name for f in schema.fields])
     bad = checked.filter(F.col("reason") != "").select("file_name", "line_no", "reason")
     return good, bad, day

@@ -72,11 +72,59 @@ class VersionedTable:
         fs.touch(self.spark, f"{self.root}/{_MARKERS}/{key}.{tag}")
         return path
 
-    def read(self, schema=None) -> DataFrame | None:
+    def read(self, schema=None, part: str | None = None) -> DataFrame | None:
         path = self.current_path()
         if path is None:
             return None
+        if part is not None:
+            path = f"{path}/{part}"
         reader = self.spark.read.format(self.fmt).options(**self.options)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(path)
+
+    def write_parts(self, parts: dict[str, DataFrame], key: str | None = None) -> str:
+        """Write several tables as one version (one commit marker for all)."""
+        key = key or time_key()
+        tag = uuid.uuid4().hex[:8]
+        path = f"{self.root}/v-{key}-{tag}"
+        for name, df in parts.items():
+            df.write.mode("errorifexists").format(self.fmt).options(**self.options).save(f"{path}/{name}")
+        fs.touch(self.spark, f"{self.root}/{_MARKERS}/{key}.{tag}")
+        return path
+
+
+class AppendOnlyTable:
+    """A table that only grows: each append is its own folder, visible once its
+    commit marker exists, and an append under an existing key is skipped, so a
+    replayed batch adds nothing."""
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.fmt = fmt
+
+    def _parts(self) -> list[str]:
+        out = []
+        for name in fs.list_names(self.spark, f"{self.root}/{_MARKERS}"):
+            if "." in name and not name.startswith("."):
+                key, tag = name.split(".", 1)
+                out.append(f"{self.root}/p-{key}-{tag}")
+        return sorted(out)
+
+    def has_key(self, key: str) -> bool:
+        return any(n.split(".", 1)[0] == key for n in fs.list_names(self.spark, f"{self.root}/{_MARKERS}"))
+
+    def append(self, df: DataFrame, key: str) -> bool:
+        if self.has_key(key):
+            return False
+        tag = uuid.uuid4().hex[:8]
+        df.write.mode("errorifexists").format(self.fmt).save(f"{self.root}/p-{key}-{tag}")
+        fs.touch(self.spark, f"{self.root}/{_MARKERS}/{key}.{tag}")
+        return True
+
+    def read(self, schema) -> DataFrame:
+        parts = self._parts()
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.format(self.fmt).schema(schema).load(parts)
