@@ -16,7 +16,10 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(col: Column) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K)).cast("double")
+    """Estimated distinct non-NULL values. The sketch skips empty strings, so
+    every value gets a one-character prefix first and '' still counts."""
+    value = F.concat(F.lit("v"), col.cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LG_K)).cast("double")
 
 
 def approx_weekly_users(lifecycle: DataFrame) -> DataFrame:
