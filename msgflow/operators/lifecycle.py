@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgflow.functions.time import whole_seconds_between
+from msgflow.operators.ordering import global_row_number
 
 # Status values that get their own lifecycle column, and the deletion marker.
 PIVOT_STATUSES = ("sent", "delivered", "read", "failed")
@@ -102,11 +103,16 @@ def stage_statuses(statuses: DataFrame) -> DataFrame:
         F.col("timestamp").alias("status_timestamp"),
         F.col("inserted_at").alias("status_inserted_at"),
     )
-    keys = [F.col("status_timestamp").asc_nulls_last(), F.col("status_id").asc_nulls_last()]
-    w = Window.partitionBy("message_uuid").orderBy(
-        *keys, *tie_breakers(staged.columns, ["status_timestamp", "status_id", "message_uuid"])
-    )
-    return staged.withColumn("status_sequence", F.row_number().over(w).cast("bigint"))
+    order = [F.col("status_timestamp").asc_nulls_last(), F.col("status_id").asc_nulls_last()]
+    order += tie_breakers(staged.columns, ["status_timestamp", "status_id", "message_uuid"])
+    # Real uuids have a handful of events each: a window per uuid. Events
+    # without a uuid all form one group, which can be large, so that group is
+    # numbered with the range-split whole-table numbering instead.
+    w = Window.partitionBy("message_uuid").orderBy(*order)
+    keyed = staged.filter(F.col("message_uuid").isNotNull())
+    keyed = keyed.withColumn("status_sequence", F.row_number().over(w).cast("bigint"))
+    orphans = global_row_number(staged.filter(F.col("message_uuid").isNull()), order, name="status_sequence")
+    return keyed.unionByName(orphans.select(*keyed.columns))
 
 
 def status_pivot(statuses: DataFrame) -> DataFrame:
