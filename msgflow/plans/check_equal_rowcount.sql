@@ -1,6 +1,6 @@
 -- uses: lifecycle
 WITH a AS (
-    SELECT CAST(message_created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS count_a
+    SELECT CAST(message_created_at AS DATE) AS day, count(*) AS count_a
     FROM lifecycle WHERE direction = 'outbound' AND message_created_at IS NOT NULL GROUP BY 1
 ),
 b AS (

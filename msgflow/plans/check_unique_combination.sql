@@ -1,4 +1,4 @@
-SELECT message_id, status, "timestamp", count(*) AS occurrences
+SELECT message_id, status, "timestamp" AT TIME ZONE 'UTC' AS "timestamp", count(*) AS occurrences
 FROM statuses
 GROUP BY message_id, status, "timestamp"
 HAVING count(*) > 1

@@ -12,11 +12,12 @@ f AS (
     ], lambda x: x IS NOT NULL) AS issues
     FROM messages m
 )
-SELECT uuid AS message_uuid, id AS message_id, direction, message_type, inserted_at, external_timestamp,
-       last_status, last_status_timestamp, issues, CAST(len(issues) AS INTEGER) AS issue_count,
+SELECT uuid AS message_uuid, id AS message_id, direction, message_type, inserted_at AT TIME ZONE 'UTC' AS inserted_at,
+       external_timestamp AT TIME ZONE 'UTC' AS external_timestamp, last_status,
+       last_status_timestamp AT TIME ZONE 'UTC' AS last_status_timestamp, issues, CAST(len(issues) AS INTEGER) AS issue_count,
        CASE WHEN len(issues) >= 3 THEN 'CRITICAL' WHEN len(issues) = 2 THEN 'WARNING' ELSE 'MINOR' END AS severity,
        array_to_string(issues, ', ') AS issue_description,
-       TIMESTAMPTZ '2024-04-01 06:00:00+00' AS validation_timestamp
+       TIMESTAMP '2024-04-01 06:00:00' AS validation_timestamp
 FROM f
 WHERE len(issues) > 0
 ORDER BY issue_count DESC, inserted_at DESC NULLS FIRST

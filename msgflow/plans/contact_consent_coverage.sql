@@ -10,6 +10,6 @@ FROM m
 WHERE NOT EXISTS (
     SELECT 1 FROM contacts c JOIN consent_windows w ON w.contact_id = c.contact_id
     WHERE c.masked_addr = m.masked_addressees
-      AND w.valid_from IS NOT NULL AND w.valid_from <= m.message_created_at
-      AND (w.valid_to IS NULL OR m.message_created_at < w.valid_to)
+      AND w.valid_from IS NOT NULL AND w.valid_from AT TIME ZONE 'UTC' <= m.message_created_at
+      AND (w.valid_to IS NULL OR m.message_created_at < w.valid_to AT TIME ZONE 'UTC')
 )

@@ -1,6 +1,6 @@
 -- uses: lifecycle
 WITH o AS (
-    SELECT CAST(message_created_at AT TIME ZONE 'UTC' AS DATE) AS day, sent_at, delivered_at, read_at, failed_at
+    SELECT CAST(message_created_at AS DATE) AS day, sent_at, delivered_at, read_at, failed_at
     FROM lifecycle
     WHERE direction = 'outbound' AND message_created_at IS NOT NULL
 ),

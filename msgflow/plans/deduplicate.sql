@@ -1,4 +1,5 @@
-SELECT id, status, "timestamp", uuid, message_uuid, message_id, number_id, inserted_at, updated_at
+SELECT id, status, "timestamp" AT TIME ZONE 'UTC' AS "timestamp", uuid, message_uuid, message_id, number_id,
+       inserted_at AT TIME ZONE 'UTC' AS inserted_at, updated_at AT TIME ZONE 'UTC' AS updated_at
 FROM (
     SELECT *, row_number() OVER (
         PARTITION BY message_id, status

@@ -1,5 +1,5 @@
 -- uses: lifecycle
-WITH mark AS (SELECT CAST(NULL AS TIMESTAMPTZ) AS m),
+WITH mark AS (SELECT CAST(NULL AS TIMESTAMP) AS m),
 dup AS (
     SELECT uuid, inserted_at,
            lag(inserted_at) OVER (
@@ -7,7 +7,7 @@ dup AS (
                ORDER BY inserted_at ASC NULLS LAST, id ASC, uuid ASC
            ) AS prev_at
     FROM messages, mark
-    WHERE content IS NOT NULL AND (mark.m IS NULL OR inserted_at > mark.m)
+    WHERE content IS NOT NULL AND (mark.m IS NULL OR inserted_at AT TIME ZONE 'UTC' > mark.m)
 ),
 lc AS (SELECT lifecycle.*, (mark.m IS NULL OR message_created_at > mark.m) AS newer FROM lifecycle, mark),
 issues AS (
@@ -43,7 +43,7 @@ issues AS (
 ),
 new_rows AS (
     SELECT md5(coalesce(related_uuid, '_dbt_utils_surrogate_key_null_') || '-' || check_name) AS audit_id,
-           TIMESTAMPTZ '2024-04-01 06:00:00+00' AS execution_at,
+           TIMESTAMP '2024-04-01 06:00:00' AS execution_at,
            related_uuid, check_name, severity, issue_details
     FROM issues i
     WHERE NOT EXISTS (
@@ -51,6 +51,7 @@ new_rows AS (
         WHERE a.related_uuid IS NOT DISTINCT FROM i.related_uuid AND a.check_name IS NOT DISTINCT FROM i.check_name
     )
 )
-SELECT * FROM audit_log WHERE audit_id NOT IN (SELECT audit_id FROM new_rows)
+SELECT audit_id, execution_at AT TIME ZONE 'UTC' AS execution_at, related_uuid, check_name, severity, issue_details
+FROM audit_log WHERE audit_id NOT IN (SELECT audit_id FROM new_rows)
 UNION ALL
-SELECT * FROM new_rows
+SELECT audit_id, execution_at, related_uuid, check_name, severity, issue_details FROM new_rows

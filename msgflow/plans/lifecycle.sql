@@ -28,11 +28,11 @@ SELECT lower(l.uuid) AS uuid,
        l.direction,
        l.masked_addressees,
        l.masked_from_addr AS masked_sender,
-       l.inserted_at AS message_created_at,
-       p.sent_at,
-       p.delivered_at,
-       p.read_at,
-       p.failed_at,
+       l.inserted_at AT TIME ZONE 'UTC' AS message_created_at,
+       p.sent_at AT TIME ZONE 'UTC' AS sent_at,
+       p.delivered_at AT TIME ZONE 'UTC' AS delivered_at,
+       p.read_at AT TIME ZONE 'UTC' AS read_at,
+       p.failed_at AT TIME ZONE 'UTC' AS failed_at,
        CAST(floor(epoch(p.read_at)) - floor(epoch(p.sent_at)) AS BIGINT) AS seconds_to_read,
        CAST(coalesce(p.deleted_flag, 0) AS INTEGER) AS has_delete_log
 FROM latest l

@@ -1,4 +1,4 @@
-SELECT 'contacts' AS _dbt_source_relation, contact_id, masked_addr, language, district, lat, lon, registered_at,
+SELECT 'contacts' AS _dbt_source_relation, contact_id, masked_addr, language, district, lat, lon, registered_at AT TIME ZONE 'UTC' AS registered_at,
        facility_id, CAST(NULL AS VARCHAR) AS facility_name, CAST(NULL AS VARCHAR) AS kind
 FROM contacts
 UNION ALL
