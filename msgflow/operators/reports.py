@@ -133,3 +133,41 @@ def duplicate_hotspots(flagged: DataFrame, top: int = 10) -> DataFrame:
     return counted.orderBy(
         F.col("flags").desc(), F.col("masked_from_addr").asc_nulls_first(), F.col("direction").asc_nulls_first()
     ).limit(top)
+
+
+def daily_active_senders(lifecycle: DataFrame) -> DataFrame:
+    """Per UTC day with inbound messages: distinct inbound senders, inbound
+    messages and the first inbound time of the day."""
+    inbound = lifecycle.filter(_inbound() & F.col("message_created_at").isNotNull())
+    return inbound.groupBy(utc_date(F.col("message_created_at")).alias("day")).agg(
+        F.count_distinct("masked_sender").alias("active_senders"),
+        F.count(F.lit(1)).alias("inbound_messages"),
+        F.min("message_created_at").alias("first_inbound_at"),
+    )
+
+
+def template_broadcast_report(lifecycle: DataFrame, min_recipients: int = 2) -> DataFrame:
+    """Outbound texts one sender sent to at least ``min_recipients`` distinct
+    addressees: messages, recipients, how many were read, the read share and
+    the first and last send time. Texts compare exactly (templates keep their
+    placeholders). One sender broadcasting one text is a hot group, which the
+    grouped aggregate combines map-side."""
+    sent = lifecycle.filter(_outbound() & F.col("content").isNotNull())
+    agg = sent.groupBy("masked_sender", "content").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("masked_addressees").alias("recipients"),
+        F.count("read_at").alias("read_messages"),
+        F.min("message_created_at").alias("first_sent_at"),
+        F.max("message_created_at").alias("last_sent_at"),
+    )
+    agg = agg.filter(F.col("recipients") >= min_recipients)
+    return agg.select(
+        "masked_sender",
+        "content",
+        "messages",
+        "recipients",
+        "read_messages",
+        F.try_divide(F.col("read_messages").cast("double"), F.col("messages").cast("double")).alias("read_share"),
+        "first_sent_at",
+        "last_sent_at",
+    )

@@ -38,3 +38,11 @@ def late_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.duplicate_hotspots(audit.duplicate_flags(table(spark, data_dir, "messages")))
+
+
+def daily_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_active_senders(lifecycle(spark, data_dir))
+
+
+def template_broadcast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.template_broadcast_report(lifecycle(spark, data_dir))
