@@ -138,3 +138,12 @@ def test_url_parts(spark):
     assert (out[2].h, out[2].p) == ("com.app", "/com.app/path")
     assert (out[3].h, out[3].p) == ("bare.host", "bare.host")
     assert out[4].p == "p#frag"
+
+
+def test_union_catalog_tables(spark):
+    spark.range(2).createOrReplaceTempView("data_events_a")
+    spark.range(3).withColumn("event", F.lit("x")).createOrReplaceTempView("data_events_b")
+    spark.range(1).createOrReplaceTempView("other_table")
+    u = transforms.union_catalog_tables(spark, "DATA_EVENTS%")
+    assert u.columns == ["_dbt_source_relation", "id", "event"]
+    assert sorted(r._dbt_source_relation for r in u.collect()) == ["data_events_a"] * 2 + ["data_events_b"] * 3
