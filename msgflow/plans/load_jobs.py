@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from msgflow.plans.common import table
 from msgflow.schemas import MESSAGES_SCHEMA, STATUSES_SCHEMA
@@ -13,36 +12,23 @@ from msgflow.sources.versioned import VersionedTable
 
 
 def load_snapshot(
-    spark: SparkSession, lines: DataFrame, prefix: str, schema, parse, out_root: str
+    spark: SparkSession, lines: DataFrame, prefix: str, schema, check, out_root: str
 ) -> tuple[DataFrame, DataFrame, str]:
-    """Parse the newest snapshot once, then write the typed table, the
-    quarantine and the cleaned TSV snapshot from that single parse.
+    """Parse the newest snapshot once (written as ``checked/<prefix>``), then
+    write the typed table, the quarantine and the cleaned TSV snapshot from
+    that stored result.
 
-    Layout under ``out_root``: ``parsed/<prefix>``, ``tables/<prefix>``,
-    ``quarantine/<prefix>`` (versioned Parquet) and ``snapshots/<prefix>_<day>`` (TSV).
+    Layout under ``out_root``: ``checked/``, ``tables/`` and ``quarantine/``
+    (versioned Parquet, one folder per prefix) and ``snapshots/<prefix>_<day>`` (TSV).
     """
-    good, bad, day = parse(lines)
-    keyed = good.withColumn("_reason", F.lit(None).cast("string")).withColumn("_file", F.lit(None).cast("string"))
-    keyed = keyed.withColumn("_line", F.lit(None).cast("bigint"))
-    parsed = VersionedTable(spark, f"{out_root}/parsed/{prefix}")
-    quarantine = VersionedTable(spark, f"{out_root}/quarantine/{prefix}")
+    checked_lines, day = check(lines)
+    checked = VersionedTable(spark, f"{out_root}/checked/{prefix}")
+    checked.write(checked_lines)
+    good, bad = exports.split_checked(checked.read(), schema)
     typed = VersionedTable(spark, f"{out_root}/tables/{prefix}")
-    both = keyed.unionByName(
-        bad.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
-            F.col("reason").alias("_reason"),
-            F.col("file_name").alias("_file"),
-            F.col("line_no").alias("_line"),
-        )
-    )
-    parsed.write(both)
-    stored = parsed.read()
-    typed.write(stored.filter(F.col("_reason").isNull()).select(*[f.name for f in schema.fields]))
-    quarantine.write(
-        stored.filter(F.col("_reason").isNotNull()).select(
-            F.col("_file").alias("file_name"), F.col("_line").alias("line_no"), F.col("_reason").alias("reason")
-        )
-    )
+    quarantine = VersionedTable(spark, f"{out_root}/quarantine/{prefix}")
+    typed.write(good)
+    quarantine.write(bad)
     rows = typed.read()
     tsv.write_snapshot(rows, f"{out_root}/snapshots", prefix, day)
     return rows, quarantine.read(), day
@@ -54,7 +40,7 @@ def load_latest_messages(spark: SparkSession, data_dir: str, out_root: str | Non
         table(spark, data_dir, "export_lines"),
         exports.MESSAGES_PREFIX,
         MESSAGES_SCHEMA,
-        exports.parse_messages,
+        exports.checked_messages,
         out_root or run_path(spark, "landing"),
     )
     return rows
@@ -66,7 +52,7 @@ def load_latest_statuses(spark: SparkSession, data_dir: str, out_root: str | Non
         table(spark, data_dir, "export_lines"),
         exports.STATUSES_PREFIX,
         STATUSES_SCHEMA,
-        exports.parse_statuses,
+        exports.checked_statuses,
         out_root or run_path(spark, "landing"),
     )
     return rows

@@ -11,7 +11,9 @@ one day, possibly split over several files, named
    reason, and never reaches the typed table.
 
 The newest day is one scalar aggregate over the file names; both filters on the
-file name reach the Parquet scan.
+file name reach the Parquet scan. Parsing is one wide projection per cell:
+write its result (``checked_lines``) before building joins or windows on it,
+so those plans start from a plain scan.
 """
 
 from __future__ import annotations
@@ -100,15 +102,16 @@ def latest_snapshot_day(lines: DataFrame, prefix: str) -> str:
     return day
 
 
-def parse_snapshot(
+def checked_lines(
     lines: DataFrame,
     prefix: str,
     schema: T.StructType,
     uuid_columns: set[str],
     required_uuid: set[str] = frozenset(),
     day: str | None = None,
-) -> tuple[DataFrame, DataFrame, str]:
-    """(typed rows, quarantined lines, day) of the newest (or given) snapshot day."""
+) -> tuple[DataFrame, str]:
+    """(checked lines, day) of the newest (or given) snapshot day: every kept
+    line with its typed values and ``reason`` ('' when every value is valid)."""
     day = day or latest_snapshot_day(lines, prefix)
     rows = lines.filter(F.col("file_name").startswith(f"{prefix}_{day}-")).filter(F.col("line_no") > 0)
     rows = rows.filter(snapshot_day_of(prefix) == day)
@@ -144,14 +147,31 @@ def parse_snapshot(
     checked = rows.select(
         "file_name", "line_no", reasons.alias("reason"), *[F.col(f"_v{i}").alias(f.name) for i, f in enumerate(schema.fields)]
     )
+    return checked, day
+
+
+def split_checked(checked: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, quarantined lines) of checked lines (``reason`` '' = clean)."""
     good = checked.filter(F.col("reason") == "").select(*[f.name for f in schema.fields])
     bad = checked.filter(F.col("reason") != "").select("file_name", "line_no", "reason")
-    return good, bad, day
+    return good, bad
+
+
+def checked_messages(lines: DataFrame, day: str | None = None) -> tuple[DataFrame, str]:
+    return checked_lines(lines, MESSAGES_PREFIX, MESSAGES_SCHEMA, {"uuid"}, required_uuid={"uuid"}, day=day)
+
+
+def checked_statuses(lines: DataFrame, day: str | None = None) -> tuple[DataFrame, str]:
+    return checked_lines(lines, STATUSES_PREFIX, STATUSES_SCHEMA, {"uuid", "message_uuid"}, day=day)
 
 
 def parse_messages(lines: DataFrame, day: str | None = None):
-    return parse_snapshot(lines, MESSAGES_PREFIX, MESSAGES_SCHEMA, {"uuid"}, required_uuid={"uuid"}, day=day)
+    """(typed rows, quarantined lines, day) of the newest messages snapshot."""
+    checked, day = checked_messages(lines, day)
+    return (*split_checked(checked, MESSAGES_SCHEMA), day)
 
 
 def parse_statuses(lines: DataFrame, day: str | None = None):
-    return parse_snapshot(lines, STATUSES_PREFIX, STATUSES_SCHEMA, {"uuid", "message_uuid"}, day=day)
+    """(typed rows, quarantined lines, day) of the newest statuses snapshot."""
+    checked, day = checked_statuses(lines, day)
+    return (*split_checked(checked, STATUSES_SCHEMA), day)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from msgflow.operators import audit
 from msgflow.operators.lifecycle import message_status_history
-from msgflow.schemas import AUDIT_LOG_SCHEMA
+from msgflow.schemas import AUDIT_LOG_SCHEMA, MESSAGES_SCHEMA, STATUSES_SCHEMA
 from msgflow.sources import exports
 from msgflow.sources.versioned import AppendOnlyTable, VersionedTable, batch_key
 from msgflow.streaming.common import file_stream, run_to_end
@@ -72,13 +72,15 @@ def run(
         if not days:
             return
         day = days[-1]
-        messages, m_bad, _ = exports.parse_messages(lines, day=day)
-        statuses, s_bad, _ = exports.parse_statuses(lines, day=day)
-        # The typed tables are written first and read back, so the lifecycle
+        # The checked lines are written first and read back, so the lifecycle
         # and audit plans start from plain Parquet scans.
         staged = VersionedTable(spark, f"{out_root}/loaded/{day}")
-        staged.write_parts({"messages": messages, "statuses": statuses, "quarantine": m_bad.unionByName(s_bad)}, key=key)
-        messages, statuses = staged.read(part="messages"), staged.read(part="statuses")
+        staged.write_parts(
+            {"messages": exports.checked_messages(lines, day=day)[0], "statuses": exports.checked_statuses(lines, day=day)[0]},
+            key=key,
+        )
+        messages, m_bad = exports.split_checked(staged.read(part="messages"), MESSAGES_SCHEMA)
+        statuses, s_bad = exports.split_checked(staged.read(part="statuses"), STATUSES_SCHEMA)
         run_at = dt.datetime.strptime(day, "%Y%m%d").replace(hour=RUN_HOUR, tzinfo=dt.timezone.utc)
         prior = state.read(part="audit_log") if progress is not None else prior_log
         lifecycle = message_status_history(messages, statuses)
@@ -87,7 +89,7 @@ def run(
             {
                 "messages": messages,
                 "statuses": statuses,
-                "quarantine": staged.read(part="quarantine"),
+                "quarantine": m_bad.unionByName(s_bad),
                 "lifecycle": lifecycle,
                 "audit_log": merged,
                 "progress": spark.createDataFrame([(day,)], PROGRESS_SCHEMA),

@@ -126,3 +126,14 @@ def test_snapshot_refresh_resumes(spark, small_dir, scratch):
     assert log.count() >= prior.count()
     again = snapshot_refresh.run(spark, src, f"{scratch}/out", prior)
     assert again.count() == log.count()
+    from msgflow.sources import exports
+
+    m, _, _ = exports.parse_messages(lines)
+    s, _, _ = exports.parse_statuses(lines)
+    m.write.parquet(f"{scratch}/typed_m")
+    s.write.parquet(f"{scratch}/typed_s")
+    m, s = spark.read.parquet(f"{scratch}/typed_m"), spark.read.parquet(f"{scratch}/typed_s")
+    batch = lifecycle.message_status_history(m, s)
+    assert same(snapshot_refresh.lifecycle_table(spark, f"{scratch}/out"), batch, LIFECYCLE_COLUMNS)
+    batch_log = audit.refresh(m, batch, prior, dt.datetime.strptime(days[-1], "%Y%m%d").replace(hour=6, tzinfo=dt.timezone.utc))
+    assert log.count() >= batch_log.count() - prior.count()
