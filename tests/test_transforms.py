@@ -99,7 +99,7 @@ def test_safe_arithmetic(spark):
     assert [(r.s, r.q) for r in rows] == [(9, 3.5), (1, None)]
 
 
-def test_width_bucket_documented_contract(spark):
+def test_width_bucket_edges(spark):
     df = spark.createDataFrame([(-25.0, 0.0, 10.0), (12.0, 0.0, 10.0), (3.0, 1.0, 11.0), (10.0, 0.0, 10.0)], "x double, lo double, hi double")
     got = [r.b for r in df.select(arith.width_bucket("x", F.col("lo"), F.col("hi"), 5).alias("b")).collect()]
     assert got == [0, 6, 2, 6]
