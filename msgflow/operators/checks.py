@@ -284,25 +284,31 @@ def check_cardinality_equality(a: DataFrame, column_a: str, b: DataFrame, column
     return left.unionByName(right)
 
 
-def check_suite(checks: dict[str, DataFrame], warn_above: int = 0, error_above: int = 100) -> DataFrame:
-    """One row per named check: its failure count and 'pass', 'warn' or 'error'.
+def check_suite(results: list[DataFrame], warn_above: int = 0, error_above: int = 100) -> DataFrame:
+    """One row per test: its failure count and 'pass', 'warn' or 'error'.
 
-    ``checks`` maps a test name to a one-row DataFrame with a ``failures``
-    column (see ``failures``). Failures above ``error_above`` are errors, above
-    ``warn_above`` warnings.
+    ``results`` are DataFrames of (test_name, failures) rows, from
+    ``failures`` (count the rows of a violations DataFrame) or
+    ``failures_where`` (several row conditions on one table in one scan).
+    Failures above ``error_above`` are errors, above ``warn_above`` warnings.
     """
-    rows = None
-    for name, failures_df in checks.items():
-        row = failures_df.select(F.lit(name).alias("test_name"), F.col("failures").cast("bigint"))
-        rows = row if rows is None else rows.unionByName(row)
-    if rows is None:
-        raise ValueError("check_suite needs at least one check")
+    if not results:
+        raise ValueError("check_suite needs at least one test")
+    rows = results[0]
+    for part in results[1:]:
+        rows = rows.unionByName(part)
     outcome = (
         F.when(F.col("failures") > error_above, "error").when(F.col("failures") > warn_above, "warn").otherwise("pass")
     )
-    return rows.withColumn("outcome", outcome)
+    return rows.select("test_name", F.col("failures").cast("bigint"), outcome.alias("outcome"))
 
 
-def failures(violations: DataFrame) -> DataFrame:
-    """A one-row DataFrame counting the violation rows."""
-    return violations.agg(F.count(F.lit(1)).alias("failures"))
+def failures(violations: DataFrame, name: str) -> DataFrame:
+    """One (test_name, failures) row counting the violation rows."""
+    return violations.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("test_name"), "failures")
+
+
+def failures_where(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+    """(test_name, failures) rows for several row conditions, from one aggregate."""
+    counts = df.agg(*[F.count(F.when(cond, F.lit(1))).alias(name) for name, cond in conditions.items()])
+    return counts.unpivot([], list(conditions), "test_name", "failures")

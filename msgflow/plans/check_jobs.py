@@ -132,13 +132,16 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter(F.col("ids") > 1)
     )
     orphans = checks.check_relationships(_status_children(statuses), "message_id", messages, "id")
-    suite = {
-        "messages_id_not_null": checks.failures(messages.filter(F.col("id").isNull())),
-        "messages_direction_accepted": checks.failures(
-            messages.filter(F.col("direction").isNotNull() & ~F.col("direction").isin(DIRECTIONS))
+    suite = [
+        checks.failures_where(
+            messages,
+            {
+                "messages_id_not_null": F.col("id").isNull(),
+                "messages_direction_accepted": F.col("direction").isNotNull() & ~F.col("direction").isin(DIRECTIONS),
+            },
         ),
-        "messages_uuid_unique": checks.failures(uuid_owners),
-        "statuses_status_not_null": checks.failures(statuses.filter(F.col("status").isNull())),
-        "statuses_message_exists": checks.failures(orphans),
-    }
+        checks.failures(uuid_owners, "messages_uuid_unique"),
+        checks.failures_where(statuses, {"statuses_status_not_null": F.col("status").isNull()}),
+        checks.failures(orphans, "statuses_message_exists"),
+    ]
     return checks.check_suite(suite, warn_above=0, error_above=100)

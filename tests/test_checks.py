@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from msgflow.operators import checks
 
@@ -149,8 +150,8 @@ def test_cardinality_equality(spark):
 
 
 def test_suite_outcomes(spark):
-    none = checks.failures(spark.createDataFrame([], "a int"))
-    some = checks.failures(spark.range(5))
-    many = checks.failures(spark.range(101))
-    out = {r.test_name: r.outcome for r in checks.check_suite({"a": none, "b": some, "c": many}).collect()}
-    assert out == {"a": "pass", "b": "warn", "c": "error"}
+    none = checks.failures(spark.createDataFrame([], "a int"), "a")
+    many = checks.failures(spark.range(101), "c")
+    both = checks.failures_where(spark.range(10), {"b": F.col("id") < 5, "d": F.col("id") < 0})
+    out = {r.test_name: (r.failures, r.outcome) for r in checks.check_suite([none, both, many]).collect()}
+    assert out == {"a": (0, "pass"), "b": (5, "warn"), "c": (101, "error"), "d": (0, "pass")}
