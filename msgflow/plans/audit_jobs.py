@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from msgflow.operators import audit
 from msgflow.plans.common import DEFAULT_RUN_AT, lifecycle, table
@@ -65,3 +66,26 @@ def full_audit_backfill(
 ) -> DataFrame:
     """Re-audit all history without the watermark, logging every issue not yet logged."""
     return _run_log(spark, data_dir, log_root, run_at, use_watermark=False)
+
+
+def audit_log(spark: SparkSession, data_dir: str, run_at: dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Every issue of the five checks over all data as audit-log rows (audit id
+    and run time added), before any comparison with a prior log."""
+    issues = audit.all_issues(table(spark, data_dir, "messages"), lifecycle(spark, data_dir))
+    return audit.new_log_rows(issues, None, run_at)
+
+
+def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw messages inserted after the last logged run (all of them for an empty log)."""
+    mark = audit.audit_watermark(table(spark, data_dir, "audit_log"))
+    messages = table(spark, data_dir, "messages")
+    return messages if mark is None else messages.filter(F.col("inserted_at") > F.lit(mark))
+
+
+def audit_log_incremental(spark: SparkSession, data_dir: str, run_at: dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """The rows one daily run adds: issues since the last logged run that are
+    not yet logged under the same (related_uuid, check_name)."""
+    prior = table(spark, data_dir, "audit_log")
+    mark = audit.audit_watermark(prior)
+    issues = audit.all_issues(table(spark, data_dir, "messages"), lifecycle(spark, data_dir), watermark=mark)
+    return audit.new_log_rows(issues, prior, run_at)

@@ -34,3 +34,13 @@ def latest_message_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return lc.status_pivot(table(spark, data_dir, "statuses"))
+
+
+def stage_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw message rows (every version) with staged column names."""
+    return lc.stage_messages(table(spark, data_dir, "messages"))
+
+
+def message_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lifecycle join as a plan, without writing it."""
+    return lifecycle_plan(spark, data_dir)
