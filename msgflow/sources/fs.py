@@ -47,6 +47,14 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return sorted(out)
 
 
+def list_entries(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """(full path, modification time in ms) of the files and folders directly below ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted((str(st.getPath().toString()), int(st.getModificationTime())) for st in fs.listStatus(hpath))
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short hash of every file (path, size, modification time) below ``paths``.
 

@@ -55,10 +55,13 @@ def read_headed_csv(spark: SparkSession, path: str, na_values: list[str] | None
 
 
 def latest_file(spark: SparkSession, directory: str, prefix: str) -> str:
-    """The most recently modified file in ``directory`` whose name starts with
-    ``prefix`` (ties by name); fails when there is none."""
+    """The most recently modified entry (a file, or a folder of part files) in
+    ``directory`` whose name starts with ``prefix`` (ties by name); fails when
+    there is none."""
     candidates = [
-        (mtime, path) for path, mtime in fs.list_files(spark, directory) if path.rsplit("/", 1)[-1].startswith(prefix)
+        (mtime, path)
+        for path, mtime in fs.list_entries(spark, directory)
+        if path.rstrip("/").rsplit("/", 1)[-1].startswith(prefix)
     ]
     if not candidates:
         raise FileNotFoundError(f"no file starting with {prefix!r} in {directory}")
