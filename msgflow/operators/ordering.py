@@ -92,9 +92,16 @@ def with_neighbours(
     local = local.withColumn("_edge", shift(F.lit(1), 1).over(w).isNull())
 
     # Boundary row of each non-empty partition: its last row (for 'previous')
-    # or its first row (for 'next'); carried to the neighbouring partition.
-    pick = F.max_by if direction == "previous" else F.min_by
-    bounds = s.groupBy(_PART).agg(pick(F.struct(*[F.col(c) for c in cols]), F.col(_LOCAL)).alias("_bound"))
+    # or its first row (for 'next'), carried to the neighbouring partition.
+    # Both are found without sorting: the first row has local index 0, the
+    # last one the partition's greatest index (a hash aggregate, then a
+    # broadcast lookup of one row per partition).
+    if direction == "previous":
+        last = s.groupBy(_PART).agg(F.max(_LOCAL).alias(_LOCAL))
+        edge_rows = s.join(F.broadcast(last), on=[_PART, _LOCAL], how="inner")
+    else:
+        edge_rows = s.filter(F.col(_LOCAL) == 0)
+    bounds = edge_rows.select(_PART, F.struct(*[F.col(c) for c in cols]).alias("_bound"))
     carry_w = Window.orderBy(_PART)
     carry = F.lag("_bound", 1).over(carry_w) if direction == "previous" else F.lead("_bound", 1).over(carry_w)
     bounds = bounds.select(_PART, carry.alias("_carry"))
