@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
+from msgflow.operators import lifecycle as lifecycle_ops
 from msgflow.operators.lifecycle import message_status_history
 from msgflow.session import prepare, work_path
 from msgflow.sources import fs
@@ -16,6 +19,10 @@ from msgflow.sources.versioned import VersionedTable
 DEFAULT_RUN_AT = dt.datetime(2024, 4, 1, 6, 0, tzinfo=dt.timezone.utc)
 
 
+# Changes to the lifecycle definition give stored lifecycle tables a new key.
+_LIFECYCLE_CODE = hashlib.sha1(inspect.getsource(lifecycle_ops).encode()).hexdigest()[:8]
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare(spark)
     return read_table(spark, data_dir, name)
@@ -30,12 +37,14 @@ def lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lifecycle table for the folder's current messages and statuses.
 
     Built once per version of the input files (their paths, sizes and
-    modification times) and kept under the work folder; every report and audit
-    then scans the stored table instead of re-running the version window and
-    the join, as a published lifecycle table is meant to be used.
+    modification times) and of the code that defines it, and kept under the
+    work folder; every report and audit then scans the stored table instead of
+    re-running the version window and the join, as a published lifecycle table
+    is meant to be used.
     """
     prepare(spark)
-    key = fs.fingerprint(spark, [table_path(data_dir, "messages"), table_path(data_dir, "statuses")])
+    inputs = fs.fingerprint(spark, [table_path(data_dir, "messages"), table_path(data_dir, "statuses")])
+    key = f"{inputs}-{_LIFECYCLE_CODE}"
     store = VersionedTable(spark, work_path(spark, "lifecycle", key))
     stored = store.read()
     if stored is None:
