@@ -11,7 +11,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from helpers import T0, at, message, messages_df, status, statuses_df, uid
+from helpers import T0, message, messages_df, uid
 from msgflow.operators import audit, lifecycle
 from msgflow.schemas import LIFECYCLE_COLUMNS
 from msgflow.streaming import duplicate_audit, hourly_counts, lifecycle_upsert, sessions, snapshot_refresh, status_pivot
