@@ -128,3 +128,21 @@ def test_versioned_and_append_only(spark, scratch):
     assert a.append(spark.range(2), "b1") and not a.append(spark.range(2), "b1")
     a.append(spark.range(3), "b2")
     assert a.read(T.StructType([T.StructField("id", T.LongType())])).count() == 5
+
+
+def test_load_snapshot_writes_typed_quarantine_and_tsv(spark, scratch):
+    from msgflow.plans import load_jobs
+
+    files = {
+        "whatsapp_statuses_20240331-000.tsv": [status_line(id="1"), status_line(id="bad"), status_line(id="3")],
+    }
+    rows, quarantine, day = load_jobs.load_snapshot(
+        spark, lines_df(spark, files), exports.STATUSES_PREFIX, STATUSES_SCHEMA, exports.checked_statuses, scratch
+    )
+    assert day == "20240331"
+    assert sorted(r.id for r in rows.collect()) == [1, 3]
+    assert [(r.file_name, r.line_no, r.reason) for r in quarantine.collect()] == [
+        ("whatsapp_statuses_20240331-000.tsv", 2, "bad id")
+    ]
+    back = tsv.read_snapshot(spark, f"{scratch}/snapshots", exports.STATUSES_PREFIX, day, STATUSES_SCHEMA)
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
