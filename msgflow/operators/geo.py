@@ -17,8 +17,8 @@ from msgflow.functions.geo import EARTH_RADIUS_MILES, KM_PER_MILE, haversine_dis
 # they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Facilities handed to each task at once by ``nearest_facility``; larger
-# facility tables are processed in chunks of this size.
+# Facilities handed to one task at once by ``nearest_facility``; larger
+# facility tables are split into chunks of at most this size.
 FACILITY_CHUNK_ROWS = 100_000
 # Distance cells computed per block inside a task (bounds task memory).
 BLOCK_CELLS = 4_000_000
@@ -40,28 +40,28 @@ def _haversine_km(lat1, lon1, lat2, lon2):
     return 2 * EARTH_RADIUS_MILES * np.arcsin(np.sqrt(a)) * KM_PER_MILE
 
 
-def _nearest_in_chunk(chunk: pd.DataFrame):
-    ids = chunk["facility_id"].to_numpy()
-    flat = chunk["lat"].to_numpy(dtype="float64")
-    flon = chunk["lon"].to_numpy(dtype="float64")
-    step = max(1, BLOCK_CELLS // max(1, len(ids)))
-
-    def run(batches):
-        for pdf in batches:
-            lat = pdf["lat"].to_numpy(dtype="float64")
-            lon = pdf["lon"].to_numpy(dtype="float64")
-            best_id = np.empty(len(pdf), dtype="int64")
-            best_d = np.empty(len(pdf), dtype="float64")
-            for s in range(0, len(pdf), step):
-                e = min(len(pdf), s + step)
-                d = _haversine_km(lat[s:e, None], lon[s:e, None], flat[None, :], flon[None, :])
-                # Facilities are sorted by id, so argmin picks the smaller id on ties.
-                k = np.argmin(d, axis=1)
-                best_id[s:e] = ids[k]
-                best_d[s:e] = d[np.arange(e - s), k]
-            yield pd.DataFrame({"contact_id": pdf["contact_id"].to_numpy(), "facility_id": best_id, "distance_km": best_d})
-
-    return run
+def _nearest_in_group(people: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
+    """For one tile of contacts and one chunk of facilities: each contact's
+    nearest facility in the chunk (ties by smaller id), in vectorised blocks."""
+    if people.empty or places.empty:
+        return pd.DataFrame({"contact_id": [], "facility_id": [], "distance_km": []})
+    places = places.sort_values("facility_id", kind="stable")
+    ids = places["facility_id"].to_numpy(dtype="int64")
+    flat = places["lat"].to_numpy(dtype="float64")
+    flon = places["lon"].to_numpy(dtype="float64")
+    lat = people["lat"].to_numpy(dtype="float64")
+    lon = people["lon"].to_numpy(dtype="float64")
+    step = max(1, BLOCK_CELLS // len(ids))
+    best_id = np.empty(len(people), dtype="int64")
+    best_d = np.empty(len(people), dtype="float64")
+    for s in range(0, len(people), step):
+        e = min(len(people), s + step)
+        d = _haversine_km(lat[s:e, None], lon[s:e, None], flat[None, :], flon[None, :])
+        # Facilities are sorted by id, so argmin picks the smaller id on ties.
+        k = np.argmin(d, axis=1)
+        best_id[s:e] = ids[k]
+        best_d[s:e] = d[np.arange(e - s), k]
+    return pd.DataFrame({"contact_id": people["contact_id"].to_numpy(), "facility_id": best_id, "distance_km": best_d})
 
 
 _NEAREST_SCHEMA = T.StructType(
@@ -72,41 +72,46 @@ _NEAREST_SCHEMA = T.StructType(
     ]
 )
 
+# Contacts per tile: each tile meets each facility chunk in one task.
+CONTACT_TILE_ROWS = 500_000
+
 
 def nearest_facility(contacts: DataFrame, facilities: DataFrame) -> DataFrame:
     """For each contact with coordinates, the nearest facility with coordinates
     (ties by smaller id) and its distance in km.
 
-    Contacts stay partitioned as they are; each task gets the facility table in
-    chunks of at most ``FACILITY_CHUNK_ROWS`` rows (counted first, so the size
-    handed to tasks is bounded) and computes distances in vectorised blocks.
-    With several chunks, per-chunk winners are reduced by a grouped min.
-    No contact-facility pair is ever materialised as a row.
+    An exact distributed search that never materialises contact-facility
+    pairs as rows and sends no table through the driver: contacts are hashed
+    into tiles, facilities into chunks of at most ``FACILITY_CHUNK_ROWS``
+    (both counts are scalars), and every (tile, chunk) pair meets once in a
+    cogrouped task that computes distances in vectorised blocks. Each contact
+    gets one candidate per chunk; a grouped min keeps the nearest.
     """
     spark = contacts.sparkSession
     people = contacts.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "contact_id", F.col("lat").cast("double"), F.col("lon").cast("double")
     )
-    fac = facilities.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+    places = facilities.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "facility_id", F.col("lat").cast("double"), F.col("lon").cast("double")
     )
-    total = fac.count()
-    if total == 0:
+    n_places = places.count()
+    if n_places == 0:
         return spark.createDataFrame([], _NEAREST_SCHEMA)
-    chunks = max(1, -(-total // FACILITY_CHUNK_ROWS))
-    parts = []
-    for c in range(chunks):
-        piece = fac if chunks == 1 else fac.filter(F.pmod(F.xxhash64("facility_id"), F.lit(chunks)) == c)
-        pdf = piece.toPandas().sort_values("facility_id", kind="stable").reset_index(drop=True)
-        if pdf.empty:
-            continue
-        parts.append(people.mapInPandas(_nearest_in_chunk(pdf), _NEAREST_SCHEMA))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if len(parts) == 1:
-        return out
-    best = F.min(F.struct("distance_km", "facility_id"))
-    return out.groupBy("contact_id").agg(best.alias("_b")).select(
+    chunks = max(1, -(-n_places // FACILITY_CHUNK_ROWS))
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tiles = max(shuffle, -(-people.count() // CONTACT_TILE_ROWS))
+    people_t = people.withColumn("_tile", F.pmod(F.xxhash64("contact_id"), F.lit(tiles)))
+    people_t = people_t.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    places_t = places.withColumn("_chunk", F.pmod(F.xxhash64("facility_id"), F.lit(chunks)))
+    places_t = places_t.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+    best = (
+        people_t.groupBy("_tile", "_chunk")
+        .cogroup(places_t.groupBy("_tile", "_chunk"))
+        .applyInPandas(_nearest_in_group, _NEAREST_SCHEMA)
+    )
+    if chunks == 1:
+        return best
+    winner = F.min(F.struct("distance_km", "facility_id"))
+    return best.groupBy("contact_id").agg(winner.alias("_b")).select(
         "contact_id", F.col("_b.facility_id").alias("facility_id"), F.col("_b.distance_km").alias("distance_km")
     )
