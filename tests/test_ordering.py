@@ -75,3 +75,11 @@ def test_feed_numbering_has_no_single_partition_window(spark):
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
     truth = df.withColumn("t", F.row_number().over(Window.orderBy("x")))
     assert ordering.global_row_number(df, [F.col("x").asc()], "rn").join(truth, "x").filter("rn != t").count() == 0
+
+
+def test_repeated_event_at_a_session_start_stays_in_that_session(spark):
+    base = dt.datetime(2024, 3, 26, 11, 30)
+    events = [("a", base), ("a", base + dt.timedelta(hours=42)), ("a", base + dt.timedelta(hours=42))]
+    df = spark.createDataFrame(events, "k string, ts timestamp_ntz").select("k", F.col("ts").cast("timestamp").alias("ts"))
+    got = sorted(r.messages for r in sessions.sessionize(df, "k", "ts").collect())
+    assert got == [1, 2]
