@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 
 from msgflow.session import checkpoint_dir
 
+# Largest group a single task may sort in a per-group window; above it the
+# range-split operators below take over.
+HOT_GROUP_ROWS = 5_000_000
+
 _PART = "_range_part"
 _POS = "_range_pos"
 _LOCAL = "_range_local"
@@ -39,6 +43,12 @@ def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def largest_group(df: DataFrame, keys: list) -> int:
+    """Row count of the largest group (a partial aggregate; one scalar)."""
+    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(top or 0)
+
+
 def range_sorted(df: DataFrame, order: list[Column], num_partitions: int | None = None) -> DataFrame:
     """``df`` split into ordered runs, with partition id and position within it."""
     n = _num_partitions(df, num_partitions)
