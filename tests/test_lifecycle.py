@@ -70,3 +70,17 @@ def test_read_fraction_text(spark):
     s = [status(i, i, "read", 1) for i in range(1, 4)]
     life = lifecycle.message_status_history(messages_df(spark, rows), statuses_df(spark, s))
     assert reports.read_fraction(life).first().read_fraction_text == "60.00%"
+
+
+def test_status_numbering_with_a_hot_uuid(spark, monkeypatch):
+    from msgflow.operators import lifecycle as lc
+
+    rows = [status(i, 1, "sent", i % 5, message_uuid=uid(1).upper()) for i in range(1, 30)]
+    rows += [status(100 + i, 2, "read", i, message_uuid=uid(2)) for i in range(3)]
+    rows += [status(200 + i, 3, "read", i, message_uuid=None) for i in range(4)]
+    df = statuses_df(spark, rows)
+    plain = sorted((r.status_id, r.status_sequence) for r in lc.stage_statuses(df).collect())
+    monkeypatch.setattr(lc, "HOT_GROUP_ROWS", 5)
+    hot = sorted((r.status_id, r.status_sequence) for r in lc.stage_statuses(df).collect())
+    assert plain == hot
+    assert sorted(n for i, n in plain if i < 100) == list(range(1, 30))
