@@ -83,3 +83,15 @@ def test_repeated_event_at_a_session_start_stays_in_that_session(spark):
     df = spark.createDataFrame(events, "k string, ts timestamp_ntz").select("k", F.col("ts").cast("timestamp").alias("ts"))
     got = sorted(r.messages for r in sessions.sessionize(df, "k", "ts").collect())
     assert got == [1, 2]
+
+
+def test_bucket_size_steps_down_for_a_busy_key(spark):
+    base = dt.datetime(2024, 1, 1, 8, 0)
+    events = [("busy", base + dt.timedelta(minutes=i)) for i in range(120)] + [("calm", base)]
+    df = spark.createDataFrame(events, "k string, ts timestamp_ntz").select("k", F.col("ts").cast("timestamp").alias("ts"))
+    assert sessions.choose_bucket_seconds(df, "k", "ts", hot_group_rows=1000) == 86_400
+    assert sessions.choose_bucket_seconds(df, "k", "ts", hot_group_rows=70) == 3_600
+    fine = sessions.sessionize(df, "k", "ts", bucket_seconds=60).collect()
+    coarse = sessions.sessionize(df, "k", "ts").collect()
+    assert sorted(tuple(r) for r in fine) == sorted(tuple(r) for r in coarse)
+    assert sorted(r.messages for r in coarse) == [1, 120]
