@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from msgflow.session import run_path
+
 MAGIC = "WARC/1.0\r\n"
 END = "\r\n\r\n"
 
@@ -29,7 +31,7 @@ def _page_urn(column: str) -> Column:
 
 
 def revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """``page_id, sha, refers_to`` of every page whose payload a page with a larger id also has."""
+    """``page_id, refers_to`` of every page whose payload a page with a larger id also has."""
     repeated = (
         pages.where(F.col("n_bytes") >= least_bytes)
         .groupBy("sha", "n_bytes")
@@ -41,8 +43,8 @@ def revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
         pages.select("page_id", "sha", "n_bytes")
         .join(repeated, ["sha", "n_bytes"])
         .where("page_id < refers_to")
-        .select("page_id", "sha", "refers_to")
-        .distinct()
+        .groupBy("page_id")
+        .agg(F.max("refers_to").alias("refers_to"))
     )
 
 
@@ -60,7 +62,8 @@ def write_archives(
     Of equal payloads of at least ``least_bytes`` bytes, the page with the
     largest identifier is written as a response and the others as revisits
     that refer to it. A NULL page is an empty payload; a page without an
-    identifier is always a response; repeated rows are written repeatedly.
+    identifier is always a response; repeated rows are written repeatedly. An
+    identifier should name one page; if it names several, they share one role.
     """
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
     rows = pages.select(
@@ -91,21 +94,26 @@ def write_archives(
         F.octet_length("block").cast("string"),
         F.lit(END),
     )
+    # Written first, so that the size of this table, not of the pages, decides how Spark joins it.
+    known = run_path(pages.sparkSession, "revisits")
+    revisits(rows, least_bytes).write.parquet(known)
     records = (
-        rows.join(revisits(rows, least_bytes), ["page_id", "sha"], "left")
+        rows.join(pages.sparkSession.read.parquet(known), "page_id", "left")
         .withColumn("block", block)
         .select(F.concat(header, F.col("block")).alias("value"))
     )
-    records.write.option("lineSep", END).text(path)
+    records.write.text(path, lineSep=END)
 
 
 def _candidates(spark: SparkSession, path: str) -> DataFrame:
-    """What stands between magics: ``file, start, next, value``.
+    """What stands between magics: ``file, start, next, run, leaves, value``.
 
     ``start`` is the offset of the magic before the text and ``next`` where the
-    record would end by its own header, NULL if it has no length.
+    record would end by its own header, NULL if that has no length. A candidate
+    whose successor is not the candidate behind it leaves its run.
     """
-    before = Window.partitionBy("file").orderBy("block", "line").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("file").orderBy("block", "line")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
     head = F.substring_index("value", END, 1)
     length = F.regexp_extract(head, r"(?i)\r\nContent-Length:[ \t]*([0-9]{1,18})[ \t]*(?:\r\n|\z)", 1)
     return (
@@ -115,32 +123,27 @@ def _candidates(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line"),
+            (F.octet_length("value") + len(MAGIC)).alias("span"),
+            (F.octet_length(head) + len(MAGIC) + 2 * len(END) + length.try_cast("long")).alias("size"),
             "value",
         )
-        .withColumn("start", F.sum(F.octet_length("value") + len(MAGIC)).over(before) - len(MAGIC))
+        .withColumn("start", F.sum("span").over(before) - len(MAGIC))
+        .withColumn("next", F.col("start") + F.col("size"))
+        .withColumn("leaves", (~F.col("next").eqNullSafe(F.lead("start").over(order))).cast("int"))
+        .withColumn("run", F.coalesce(F.sum(F.when(F.col("start").isNotNull(), F.col("leaves"))).over(before), F.lit(0)))
         .where("start IS NOT NULL")  # nothing stands before the first magic
-        .withColumn(
-            "next",
-            F.col("start") + len(MAGIC) + F.octet_length(head) + 2 * len(END) + length.try_cast("long"),
-        )
-        .select("file", "start", "next", "value")
+        .select("file", "start", "next", "run", "leaves", "value")
     )
 
 
-def reachable(candidates: DataFrame) -> DataFrame:
-    """The candidates (``file, start, next``) that the chain from the start of their file reaches.
+def reached_runs(candidates: DataFrame) -> DataFrame:
+    """Where the chain from the start of a file enters runs: ``file, entries`` of ``(run, entry)``.
 
-    Candidates whose successor is the next candidate form runs, so a chain only
-    leaves a run at its end. Pointers lead from run to run and double their
-    reach in every round until nothing new is reached.
+    A chain leaves a run only at its end. Pointers lead from there to the run
+    where the chain goes on, and double their reach in every round until
+    nothing new is reached.
     """
-    in_file = Window.partitionBy("file").orderBy("start")
-    following = F.lead("start").over(in_file)
-    runs = (
-        candidates.withColumn("leaves", (~F.col("next").eqNullSafe(following)).cast("int"))
-        .withColumn("run", F.sum("leaves").over(in_file) - F.col("leaves"))
-        .checkpoint()
-    )
+    runs = candidates.select("file", "start", "next", "run", "leaves").checkpoint()
     pointers = (
         runs.where("leaves = 1")
         .select("file", F.col("run").alias("from_run"), F.col("next").alias("start"))
@@ -148,20 +151,20 @@ def reachable(candidates: DataFrame) -> DataFrame:
         .select("file", "from_run", "run", F.col("start").alias("entry"))
         .checkpoint()
     )
-    reached = runs.groupBy("file").agg(F.min("run").alias("run"), F.min("start").alias("entry"))
+    reached = runs.groupBy("file").agg(F.min("run").alias("run"), F.min("start").alias("entry")).checkpoint()
     known, count = -1, reached.count()
-    while count != known:
+    while count != known and not pointers.isEmpty():
         step = reached.select("file", F.col("run").alias("from_run")).join(pointers, ["file", "from_run"])
         reached = reached.union(step.select("file", "run", "entry")).distinct().checkpoint()
-        further = pointers.select("file", F.col("from_run").alias("run"), F.col("run").alias("to"), F.col("entry").alias("at"))
+        onward = pointers.select("file", F.col("from_run").alias("run"), F.col("run").alias("to"), F.col("entry").alias("at"))
         pointers = (
             pointers.select("file", "from_run", "run")
-            .join(further, ["file", "run"])
+            .join(onward, ["file", "run"])
             .select("file", "from_run", F.col("to").alias("run"), F.col("at").alias("entry"))
             .checkpoint()
         )
         known, count = count, reached.count()
-    return runs.join(reached, ["file", "run"]).where("start >= entry").select("file", "start", "next")
+    return reached.groupBy("file").agg(F.collect_list(F.struct("run", "entry")).alias("entries"))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -174,18 +177,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     last record. Archives must not be compressed.
     """
     candidates = _candidates(spark, path)
-    records = reachable(candidates.select("file", "start", "next")).select("file", "start", F.lit(True).alias("real"))
     in_file = Window.partitionBy("file").orderBy("start")
-    whole = (
-        candidates.join(records, ["file", "start"], "left")
-        .withColumn("offset", F.last(F.when(F.col("real"), F.col("start")), ignorenulls=True).over(in_file))
+    real = F.exists("entries", lambda e: (e["run"] == F.col("run")) & (e["entry"] <= F.col("start")))
+    whole = (  # one shuffle of the text, by file, serves the offsets, the join and the grouping
+        candidates.join(reached_runs(candidates), "file")
+        .withColumn("offset", F.last(F.when(real, F.col("start")), ignorenulls=True).over(in_file))
         .groupBy("file", "offset")
         .agg(F.sort_array(F.collect_list(F.struct("start", "value"))).alias("parts"))
         .select("file", "offset", F.array_join(F.col("parts.value"), MAGIC).alias("record"))
     )
     head = F.substring_index("record", END, 1)
     http = F.substring_index(F.col("block"), END, 1)
-    named = lambda text, name: F.nullif(  # the value of a header field
+    named = lambda text, name: F.nullif(
         F.regexp_extract(text, rf"(?i)(?:^|\r\n){name}:[ \t]*([^\r\n]*)", 1), F.lit("")
     )
     return (
