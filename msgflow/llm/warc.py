@@ -56,6 +56,7 @@ def write_archives(
     html_col: str = "html",
     least_bytes: int = 1000,
     written_at: dt.datetime | None = None,
+    compression: str = "gzip",
 ) -> None:
     """Write one record per page below ``path``, a folder that must not exist yet.
 
@@ -64,6 +65,7 @@ def write_archives(
     that refer to it. A NULL page is an empty payload; a page without an
     identifier is always a response; repeated rows are written repeatedly. An
     identifier should name one page; if it names several, they share one role.
+    With ``compression="none"`` large archives can be read in parts.
     """
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
     rows = pages.select(
@@ -102,7 +104,7 @@ def write_archives(
         .withColumn("block", block)
         .select(F.concat(header, F.col("block")).alias("value"))
     )
-    records.write.text(path, lineSep=END)
+    records.write.text(path, compression=compression, lineSep=END)
 
 
 def _candidates(spark: SparkSession, path: str) -> DataFrame:
@@ -174,7 +176,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     payload_bytes, payload``. ``payload`` is what follows the HTTP header, byte
     for byte; it is empty for a revisit, whose ``payload_bytes`` are those of
     the page it stands for. A chain that is broken or cut short ends at its
-    last record. Archives must not be compressed.
+    last record. An uncompressed archive is read by several tasks at once, a
+    compressed one by a single task.
     """
     candidates = _candidates(spark, path)
     in_file = Window.partitionBy("file").orderBy("start")
