@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.llm.exact_dedup import exact_groups
+from msgflow.llm.graph_search import nearest_neighbours
+from msgflow.llm.language import identify_languages
 from msgflow.llm.mixing import mix_sources
 from msgflow.llm.packing import pack_documents
+from msgflow.llm.personal_data import KINDS, personal_data
 from msgflow.llm.warc import read_archives, write_archives
 from msgflow.session import run_path
 from msgflow.sources.tables import read_table
@@ -42,3 +45,33 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts per kind, a digest of the strict matches, and all spans."""
+    as_text = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.stop)), ',')"
+    counts = [f"cast(size(filter(base, s -> s.kind = '{k}')) AS BIGINT) AS n_{k}" for k in KINDS]
+    return (
+        personal_data(read_table(spark, data_dir, "documents"))
+        .withColumn("base", F.expr("filter(spans, s -> s.base)"))
+        .selectExpr(
+            "doc_id",
+            *counts,
+            f"sha2(cast({as_text.format('base')} AS BINARY), 256) AS base_sha256",
+            f"{as_text.format('spans')} AS spans",
+        )
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document; a quarter of the documents is held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = identify_languages(docs, learn_from=~held_out)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
