@@ -9,8 +9,10 @@ from msgflow.llm.exact_dedup import exact_groups
 from msgflow.llm.graph_search import nearest_neighbours
 from msgflow.llm.language import identify_languages
 from msgflow.llm.mixing import mix_sources
+from msgflow.llm.near_duplicates import near_duplicate_groups
 from msgflow.llm.packing import pack_documents
 from msgflow.llm.personal_data import KINDS, personal_data
+from msgflow.llm.repeated_text import remove_repeats
 from msgflow.llm.warc import read_archives, write_archives
 from msgflow.session import run_path
 from msgflow.sources.tables import read_table
@@ -75,3 +77,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     found = identify_languages(docs, learn_from=~held_out)
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in passages that occur elsewhere too, with a digest of the rest."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.withColumn("kept", F.sha2("kept", 256)).withColumnRenamed("kept", "kept_sha256")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of each document, named by its smallest identifier."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
