@@ -12,6 +12,7 @@ from msgflow.llm.mixing import mix_sources
 from msgflow.llm.near_duplicates import near_duplicate_groups
 from msgflow.llm.packing import pack_documents
 from msgflow.llm.personal_data import KINDS, personal_data
+from msgflow.llm.quality import score_quality
 from msgflow.llm.repeated_text import remove_repeats
 from msgflow.llm.warc import read_archives, write_archives
 from msgflow.session import run_path
@@ -88,3 +89,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of each document, named by its smallest identifier."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good the text of each document is, learnt from simple labelers."""
+    return score_quality(read_table(spark, data_dir, "documents"))

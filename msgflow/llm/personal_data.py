@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from msgflow.llm.weak_labels import labeler_posteriors
 from msgflow.session import run_path
 
 KINDS = ("email", "ip", "card", "phone")
@@ -146,29 +147,6 @@ def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})
 
 
-def labeler_posteriors(counts: pd.DataFrame, rounds: int = 100) -> dict[str, float]:
-    """Probability of being personal data for every vote combination (``votes, n``).
-
-    Labelers are taken as independent given the truth. The first guess is the
-    share of votes in favour. Silence counts as no evidence.
-    """
-    if counts.empty:
-        return {}
-    votes = np.array([[{"1": 1, "0": 0, "-": -1}[v] for v in combination] for combination in counts["votes"]])
-    weight = counts["n"].to_numpy(float)
-    said, yes = votes >= 0, votes == 1
-    belief = np.clip(yes.sum(1) / np.maximum(said.sum(1), 1), 0.05, 0.95)
-    for _ in range(rounds):
-        odds = np.log((weight * belief).sum() + 1) - np.log((weight * (1 - belief)).sum() + 1)
-        scores = np.full(len(counts), odds)
-        for truth, sign in ((belief, 1), (1 - belief, -1)):
-            mass = (weight * truth)[:, None]
-            rate = ((mass * yes).sum(0) + 1) / ((mass * said).sum(0) + 2)
-            scores += sign * np.where(yes, np.log(rate), np.where(said, np.log(1 - rate), 0)).sum(1)
-        belief = 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
-    return dict(zip(counts["votes"], belief.tolist(), strict=True))
-
-
 def _train(features: list[list[int]], truth: np.ndarray, passes: int = 200) -> np.ndarray:
     """Weights of a logistic model over hashed traits; the last weight is the constant."""
     weights = np.zeros(_BUCKETS + 1)
