@@ -158,12 +158,12 @@ def near_duplicate_groups(
         return spread.pack(int(part["block"].iloc[0]), np.concatenate([shingles(t, width) for t in part["text"]]), count)
 
     def index(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        hashes, counts = spread.unpack(answers)
+        hashes, counts, _ = spread.unpack(answers)
         repeated = spread.Known(hashes)
         sets = [shingles(t, width) for t in part["text"]]
         ends = np.cumsum([len(s) for s in sets])
         every = np.concatenate([*sets, np.zeros(0, np.uint64)])
-        places = np.ones(len(every), np.uint32)
+        places = np.ones(len(every), np.uint8)
         at, which = repeated.find(every)
         places[at] = counts[which]
         out = []
@@ -202,8 +202,10 @@ def near_duplicate_groups(
     )
     links = cells.groupBy("task").applyInPandas(lambda part: _verify(part, percent), "a long, b long")
     found = components(links)
-    return (
-        rows.select("doc_id", "n_shingles", "same")
+    alone = rows.where("same IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return alone.union(
+        rows.where("same IS NOT NULL")
+        .select("doc_id", "n_shingles", "same")
         .join(same, "same", "left")
         .join(found.withColumnRenamed("node", "rep"), "rep", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "rep", "doc_id").alias("component_id"))

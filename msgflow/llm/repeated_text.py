@@ -7,11 +7,14 @@ on its own result until the strings have the full length. Identifiers are
 hashes, so every task can refine its documents alone; only what may repeat is
 compared across the corpus. For that, each window of the full length names the
 rarest-looking short bucket inside it. Equal windows name equal buckets, so a
-window whose named bucket occurs once is unique and is never sent.
+window whose named bucket occurs once is unique and is never sent. Texts that
+are equal as a whole are recognised first, and one of them sends its windows
+for all.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,6 +69,12 @@ def _pieces(texts: pd.Series) -> Iterator[tuple[list[int], np.ndarray, np.ndarra
             rows, parts, size = [], [], 0
 
 
+def _whole(texts: pd.Series) -> np.ndarray:
+    """A hash of each whole text."""
+    digests = [hashlib.blake2b(t.encode("utf-8", "surrogatepass"), digest_size=8).digest() for t in texts]
+    return np.frombuffer(b"".join(digests), np.uint64)
+
+
 def _starts(ends: np.ndarray, window: int) -> np.ndarray:
     """Where windows start that lie within one document."""
     inside = np.ones(max(0, int(ends[-1]) - window + 1), bool)
@@ -95,17 +104,25 @@ def remove_repeats(
     blocks, count = spread.in_blocks(docs, id_col, text_col, block_bytes)
 
     def name_buckets(part: pd.DataFrame) -> pd.DataFrame:
-        hashes = [np.zeros(0, np.uint64)]
-        for _, ends, data in _pieces(part["text"]):
+        texts = part["text"][part["text"].str.len() > 0]
+        hashes = [_whole(texts)]
+        for _, ends, data in _pieces(texts):
             if len(data) >= window:
                 short = refine(_BYTES[data], 1, _SEED)
                 hashes.append(short[np.unique(_named(short, _starts(ends, window), window))])
         return spread.pack(int(part["block"].iloc[0]), np.concatenate(hashes), count)
 
     def send_windows(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        shared = spread.Known(spread.unpack(answers)[0])
-        hashes = [np.zeros(0, np.uint64)]
-        for _, ends, data in _pieces(part["text"]):
+        buckets, _, first = spread.unpack(answers)
+        shared, texts = spread.Known(buckets), part["text"]
+        whole = _whole(texts)
+        copies, which = shared.find(whole)
+        hashes = [whole[copies]]
+        sends = np.ones(len(texts), bool)
+        sends[copies] = False
+        mine = copies[first[which]]  # copies whose text this block is the first to hold
+        sends[mine[np.unique(whole[mine], return_index=True)[1]]] = True
+        for _, ends, data in _pieces(texts[sends]):
             if len(data) >= window:
                 short, starts = refine(_BYTES[data], 1, _SEED), _starts(ends, window)
                 named = _named(short, starts, window)
@@ -118,6 +135,8 @@ def remove_repeats(
 
     def cut(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         shared = spread.Known(spread.unpack(answers)[0])
+        copies = np.zeros(len(part), bool)
+        copies[shared.find(_whole(part["text"]))[0]] = True
         out = []
         for rows, ends, data in _pieces(part["text"]):
             gone = np.zeros(len(data), bool)
@@ -129,7 +148,7 @@ def remove_repeats(
                 change[repeats + window] -= 1
                 gone = np.cumsum(change[:-1]) > 0
             for row, start, end in zip(rows, np.append(0, ends[:-1]), ends, strict=True):
-                lost = gone[start:end]
+                lost = gone[start:end] | (copies[row] & (end - start >= window))
                 spans = int(lost[:1].sum() + (lost[1:] & ~lost[:-1]).sum())
                 out.append((part["doc_id"].iloc[row], int(end - start), int(lost.sum()), spans, data[start:end][~lost].tobytes()))
         return pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])

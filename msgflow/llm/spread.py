@@ -29,6 +29,19 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) ->
     return rows.select(F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int").alias("block"), "*"), blocks
 
 
+_FIRST = 128  # marks, in an answer, the block that comes first of those that hold the hash
+
+
+def squeeze(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as differences, equal bytes of all differences together, which compresses well."""
+    return np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def expand(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def pack(block: int, hashes: np.ndarray, slices: int) -> pd.DataFrame:
     """Rows that send all ``hashes`` (with repeats) of a block to their slices."""
     hashes, counts = np.unique(hashes, return_counts=True)
@@ -36,20 +49,21 @@ def pack(block: int, hashes: np.ndarray, slices: int) -> pd.DataFrame:
     limits = np.array([(s << 64) // slices for s in range(1, slices)], np.uint64)
     ends = np.concatenate([[0], np.searchsorted(hashes, limits), [len(hashes)]])
     rows = [
-        (block, s, hashes[a:b].tobytes(), counts[a:b].tobytes())
+        (block, s, squeeze(hashes[a:b]), counts[a:b].tobytes())
         for s, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True))
         if b > a
     ]
     return pd.DataFrame(rows, columns=["block", "slice", "hashes", "counts"])
 
 
-def unpack(answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The answered hashes of a block in order, and how often each occurs."""
+def unpack(answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The answered hashes of a block in order, how often each occurs (at most 127), and if the block is its first."""
     if answers.empty:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint32)
-    hashes = np.frombuffer(b"".join(answers["hashes"]), np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint8), np.zeros(0, bool)
+    hashes = np.concatenate([expand(h) for h in answers["hashes"]])
+    counts = np.frombuffer(b"".join(answers["counts"]), np.uint8)
     order = hashes.argsort()
-    return hashes[order], np.frombuffer(b"".join(answers["counts"]), np.uint32)[order]
+    return hashes[order], counts[order] & (_FIRST - 1), counts[order] >= _FIRST
 
 
 class Known:
@@ -75,19 +89,23 @@ class Known:
 
 
 def _count(part: pd.DataFrame) -> pd.DataFrame:
-    hashes = np.frombuffer(b"".join(part["hashes"]), np.uint64)
-    order = hashes.argsort()
+    part = part.sort_values("block")
+    each = [expand(h) for h in part["hashes"]]
+    hashes = np.concatenate(each)
+    order = hashes.argsort(kind="stable")
     ranked = hashes[order]
     first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
     total = np.add.reduceat(np.frombuffer(b"".join(part["counts"]), np.uint8)[order], first, dtype=np.uint32)
-    spread = np.empty(len(hashes), np.uint32)
-    spread[order] = np.repeat(total, np.diff(np.append(first, len(hashes))))
-    ends = np.cumsum(part["counts"].str.len().to_numpy())
+    total = np.minimum(total, _FIRST - 1).astype(np.uint8)
+    places = np.empty(len(hashes), np.uint8)
+    places[order] = np.repeat(total, np.diff(np.append(first, len(hashes))))
+    often = places > 1
+    places[order[first]] |= _FIRST
+    ends = np.cumsum([len(h) for h in each])
     rows = []
     for block, s, a, b in zip(part["block"], part["slice"], np.append(0, ends[:-1]), ends, strict=True):
-        often = spread[a:b] > 1
-        if often.any():
-            rows.append((block, s, hashes[a:b][often].tobytes(), spread[a:b][often].tobytes()))
+        if (keep := often[a:b]).any():
+            rows.append((block, s, squeeze(hashes[a:b][keep]), places[a:b][keep].tobytes()))
     return pd.DataFrame(rows, columns=["block", "slice", "hashes", "counts"])
 
 
