@@ -60,8 +60,10 @@ def train_scorer(features: np.ndarray, truth: np.ndarray, rounds: int = 200) ->
     """Weights of a logistic model by gradient descent with momentum; the last is the constant."""
     weights, speed = np.zeros(features.shape[1] + 1, np.float32), np.float32(0)
     truth = truth.astype(np.float32)
+    good = np.clip(truth.mean(), 0.05, 0.95)
+    weight = np.where(truth >= 0.5, 0.5 / good, 0.5 / (1 - good)).astype(np.float32)  # both classes count alike
     for _ in range(rounds):
-        error = truth - 1 / (1 + np.exp(-(features @ weights[:-1] + weights[-1])))
+        error = weight * (truth - 1 / (1 + np.exp(-(features @ weights[:-1] + weights[-1]))))
         slope = np.append(error @ features, error.sum()) / len(truth)
         speed = np.float32(0.9) * speed + np.float32(2) * (slope - np.float32(1e-5) * weights)
         weights = weights + speed
