@@ -136,29 +136,22 @@ def check_sequential_values(
     interval: int = 1,
     datepart: str | None = None,
     group_by: list[str] | None = None,
-    hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Rows that do not equal the previous row's value plus the step, in value
-    order (per group). The first row passes; a repeated value fails. Groups
-    are windowed directly unless the largest exceeds ``hot_group_rows``; the
-    ungrouped check always uses the whole-table range split."""
+    order (per group). The first row passes, a repeated value fails, and a NULL
+    value passes, as nothing can be said about it. The whole table is split by
+    range, so groups of any size spread over the tasks."""
     groups = list(group_by or [])
     order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(column).asc_nulls_last()]
     cols = [*groups, column]
-    if groups and largest_group(df, groups) <= hot_group_rows:
-        w = Window.partitionBy(*groups).orderBy(F.col(column).asc_nulls_last())
-        with_prev = df.select(*cols).withColumn(f"_prev_{column}", F.lag(column).over(w))
-        same = F.col(f"_prev_{column}").isNotNull()
-    else:
-        marked = df.select(*cols).withColumn("_row", F.lit(1))
-        with_prev = with_neighbours(marked, order, [*cols, "_row"], prefix="_prev_")
-        same = F.col("_prev__row").isNotNull()
-        for g in groups:
-            same = same & F.col(f"_prev_{g}").eqNullSafe(F.col(g))
+    marked = df.select(*cols).withColumn("_row", F.lit(1))
+    with_prev = with_neighbours(marked, order, [*cols, "_row"], prefix="_prev_")
+    same = F.col("_prev__row").isNotNull()
+    for g in groups:
+        same = same & F.col(f"_prev_{g}").eqNullSafe(F.col(g))
     prev = F.col(f"_prev_{column}")
     expected = prev + F.lit(interval) if datepart is None else _shift(prev, datepart, interval)
-    failing = with_prev.filter(same & ~F.coalesce(F.col(column) == expected, F.lit(False)))
-    return failing.select(*cols, prev.alias(f"previous_{column}"))
+    return with_prev.filter(same & (F.col(column) != expected)).select(*cols, prev.alias(f"previous_{column}"))
 
 
 def check_exclusive_ranges(

@@ -3,7 +3,7 @@
 Landed files arrive as text lines (``export_lines``: file name, modification
 time, line number and the cells of the line). A snapshot is a full export of
 one day, possibly split over several files, named
-``<prefix>_YYYYMMDD-NNN.tsv``. Loading takes every file of the newest day:
+``<prefix>_YYYYMMDD.tsv``, with ``-NNN`` before the ending for further files. Loading takes every file of the newest day:
 
 1. cells equal to a missing-value token become NULL; all-NULL lines are dropped;
 2. cells bind by position to the export's columns and are typed by strict rules;
@@ -85,7 +85,7 @@ def _typed(cell: Column, field: T.StructField, uuid_columns: set[str]) -> Column
 
 
 def snapshot_day_of(prefix: str) -> Column:
-    return F.regexp_extract(F.col("file_name"), rf"^{prefix}_([0-9]{{8}})-[0-9]+\.tsv$", 1)
+    return F.regexp_extract(F.col("file_name"), rf"^{prefix}_([0-9]{{8}})(?:-[0-9]+)?\.tsv$", 1)
 
 
 def latest_snapshot_day(lines: DataFrame, prefix: str) -> str:
@@ -98,7 +98,7 @@ def latest_snapshot_day(lines: DataFrame, prefix: str) -> str:
         .first()[0]
     )
     if not day:
-        raise FileNotFoundError(f"no landed snapshot named {prefix}_YYYYMMDD-NNN.tsv")
+        raise FileNotFoundError(f"no landed snapshot named {prefix}_YYYYMMDD.tsv or {prefix}_YYYYMMDD-NNN.tsv")
     return day
 
 

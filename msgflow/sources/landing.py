@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from msgflow.sources import fs
+from msgflow.sources.versioned import VersionedTable
 
 # Cell texts read as missing when a spreadsheet export is ingested with
 # default missing-value handling (so a message reading "NA" is lost).
@@ -55,17 +58,28 @@ def read_headed_csv(spark: SparkSession, path: str, na_values: list[str] | None
 
 
 def latest_file(spark: SparkSession, directory: str, prefix: str) -> str:
-    """The most recently modified entry (a file, or a folder of part files) in
-    ``directory`` whose name starts with ``prefix`` (ties by name); fails when
-    there is none."""
-    candidates = [
-        (mtime, path)
-        for path, mtime in fs.list_entries(spark, directory)
-        if path.rstrip("/").rsplit("/", 1)[-1].startswith(prefix)
-    ]
-    if not candidates:
-        raise FileNotFoundError(f"no file starting with {prefix!r} in {directory}")
-    return max(candidates)[1]
+    """The finished snapshot of the newest day in ``directory`` whose name starts with ``prefix``.
+
+    The day is the YYYYMMDD in the name; of one day, or without any, the last
+    modified counts. An entry is a file, a folder of part
+    files that a finished write has marked, or a versioned snapshot, of which
+    the current version is taken. Fails when there is none."""
+    found = []
+    for path, modified in fs.list_entries(spark, directory):
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        day = re.search(r"[0-9]{8}", name.removeprefix(prefix))
+        if not name.startswith(prefix):
+            continue
+        inside = fs.list_names(spark, path)
+        if "_versions" in inside:
+            path = VersionedTable(spark, path).current_path()
+        elif "_SUCCESS" not in inside and inside != [name]:
+            continue
+        if path:
+            found.append((day[0] if day else "", modified, path))
+    if not found:
+        raise FileNotFoundError(f"no finished snapshot starting with {prefix!r} in {directory}")
+    return max(found)[2]
 
 
 def scan_latest_snapshot(

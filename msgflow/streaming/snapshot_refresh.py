@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from msgflow.operators import audit
@@ -36,15 +37,17 @@ LINES_SCHEMA = T.StructType(
         T.StructField("fields", T.ArrayType(T.StringType())),
     ]
 )
-PROGRESS_SCHEMA = T.StructType([T.StructField("day", T.StringType())])
+PROGRESS_SCHEMA = T.StructType([T.StructField("day", T.StringType()), T.StructField("lines", T.LongType())])
 RUN_HOUR = 6
 
 
-def complete_days(lines: DataFrame) -> list[str]:
-    """Snapshot days for which both a messages and a statuses file have landed."""
-    m = lines.select(exports.snapshot_day_of(exports.MESSAGES_PREFIX).alias("day")).filter("day != ''")
-    s = lines.select(exports.snapshot_day_of(exports.STATUSES_PREFIX).alias("day")).filter("day != ''")
-    return sorted(r.day for r in m.distinct().join(s.distinct(), "day").collect())
+def complete_days(lines: DataFrame) -> dict[str, int]:
+    """Snapshot days for which both a messages and a statuses file have landed, with their number of lines."""
+    count = lambda prefix: (
+        lines.groupBy(exports.snapshot_day_of(prefix).alias("day")).agg(F.count("*").alias("n")).where("day <> ''")
+    )
+    both = count(exports.MESSAGES_PREFIX).join(count(exports.STATUSES_PREFIX).withColumnRenamed("n", "m"), "day")
+    return {r.day: r.n + r.m for r in both.collect()}
 
 
 def run(
@@ -67,11 +70,10 @@ def run(
         landed.append(batch, key)
         lines = landed.read(LINES_SCHEMA)
         progress = state.read(part="progress")
-        done = progress.first().day if progress is not None else ""
-        days = [d for d in complete_days(lines) if d > done]
-        if not days:
+        done = tuple(progress.first()) if progress is not None else ("", 0)
+        day, landed_lines = max(complete_days(lines).items(), default=("", 0))
+        if (day, landed_lines) <= done:  # a day is built again when more of it lands
             return
-        day = days[-1]
         # The checked lines are written first and read back, so the lifecycle
         # and audit plans start from plain Parquet scans.
         staged = VersionedTable(spark, f"{out_root}/loaded/{day}")
@@ -92,7 +94,7 @@ def run(
                 "quarantine": m_bad.unionByName(s_bad),
                 "lifecycle": lifecycle,
                 "audit_log": merged,
-                "progress": spark.createDataFrame([(day,)], PROGRESS_SCHEMA),
+                "progress": spark.createDataFrame([(day, landed_lines)], PROGRESS_SCHEMA),
             },
             key=key,
         )

@@ -81,10 +81,9 @@ def test_sequential_values_whole_table(spark, parts):
 
 
 def test_sequential_values_grouped_and_dates(spark):
-    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 7), ("b", 9), (None, 4), (None, 4)], "g string, v long")
-    for bound in (0, 100):  # 0 forces the range split, 100 the per-group window
-        got = sorted((r.g or "", r.v) for r in checks.check_sequential_values(df, "v", group_by=["g"], hot_group_rows=bound).collect())
-        assert got == [("", 4), ("b", 9)]
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 7), ("b", 9), (None, 4), (None, 4), ("c", 1), ("c", 2), ("c", None), ("c", None)], "g string, v long")
+    got = sorted((r.g or "", r.v) for r in checks.check_sequential_values(df, "v", group_by=["g"]).collect())
+    assert got == [("", 4), ("b", 9)]
     dates = spark.createDataFrame([(day(0),), (day(1),), (day(3),)], "t timestamp")
     assert checks.check_sequential_values(dates, "t", interval=1, datepart="day").count() == 1
 

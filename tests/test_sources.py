@@ -146,3 +146,15 @@ def test_load_snapshot_writes_typed_quarantine_and_tsv(spark, scratch):
     ]
     back = tsv.read_snapshot(spark, f"{scratch}/snapshots", exports.STATUSES_PREFIX, day, STATUSES_SCHEMA)
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_scan_reads_what_the_snapshot_writer_wrote(spark, scratch):
+    rows = [(1, "a\tb"), (2, None), (3, "")]
+    df = spark.createDataFrame(rows, "id long, content string")
+    tsv.write_snapshot(df.limit(1), scratch, "whatsapp_messages", "20240102")
+    tsv.write_snapshot(df, scratch, "whatsapp_messages", "20240103")
+    tsv.write_snapshot(df.limit(2), scratch, "whatsapp_messages", "20240101")
+    got = landing.scan_latest_snapshot(spark, scratch, "whatsapp_messages", df.schema).collect()
+    assert sorted(r.id for r in got) == [1, 2, 3]
+    with pytest.raises(FileNotFoundError):
+        landing.scan_latest_snapshot(spark, scratch, "whatsapp_statuses", df.schema)

@@ -137,3 +137,17 @@ def test_snapshot_refresh_resumes(spark, small_dir, scratch):
     assert same(snapshot_refresh.lifecycle_table(spark, f"{scratch}/out"), batch, LIFECYCLE_COLUMNS)
     batch_log = audit.refresh(m, batch, prior, dt.datetime.strptime(days[-1], "%Y%m%d").replace(hour=6, tzinfo=dt.timezone.utc))
     assert log.count() >= batch_log.count() - prior.count()
+
+
+def test_snapshot_refresh_takes_late_parts_of_a_day(spark, small_dir, scratch):
+    lines = spark.read.parquet(f"{small_dir}/export_lines.parquet")
+    day = F.regexp_extract("file_name", r"_([0-9]{8})-", 1)
+    newest = lines.filter(day == lines.agg(F.max(day)).first()[0])
+    early = (F.col("line_no") == 0) | (F.col("line_no") % 2 == 1)
+    for name, parts in {"whole": [newest], "parts": [newest.filter(early), newest.filter(~early)]}.items():
+        os.makedirs(f"{scratch}/{name}/src")
+        for number, part in enumerate(parts):
+            land(part, f"{scratch}/{name}/src", str(number))
+            snapshot_refresh.run(spark, f"{scratch}/{name}/src", f"{scratch}/{name}/out", None)
+    tables = [snapshot_refresh.lifecycle_table(spark, f"{scratch}/{name}/out") for name in ("whole", "parts")]
+    assert tables[0].count() > 0 and same(*tables, LIFECYCLE_COLUMNS)

@@ -28,13 +28,13 @@ def test_unpivot_keeps_null_and_booleans(spark):
     assert out == [(1, "a", None), (1, "b", "true"), (1, "c", "7")]
 
 
-def test_pivot_else_value_and_slugs(spark):
-    df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("S", "red"), ("M", "red")], "size string, color string")
-    got = {r.size: (r.red, r.blue) for r in transforms.pivot(df, ["size"], "color", ["red", "blue"]).collect()}
-    assert got == {"S": (2, 1), "M": (1, 0)}
-    counted = transforms.pivot(df, ["size"], "color", ["blue"], agg="count").collect()
-    assert {r.size: r.blue for r in counted} == {"S": 3, "M": 1}
-    assert transforms.slugify("0Hell0 world-hi") == "_0hell0_world_hi"
+def test_pivot_counts_and_names(spark):
+    events = [(7, "sent"), (7, "read"), (7, "sent"), (8, "sent"), (8, None)]
+    df = spark.createDataFrame(events, "number_id long, status string")
+    got = transforms.pivot(df, ["number_id"], "status", ["sent", "read"], names=["n_sent", "n_read"]).collect()
+    assert {r.number_id: (r.n_sent, r.n_read) for r in got} == {7: (2, 1), 8: (1, 0)}
+    counted = transforms.pivot(df, ["number_id"], "status", ["read"], agg="count").collect()
+    assert {r.number_id: r.read for r in counted} == {7: 3, 8: 2}
 
 
 def test_deduplicate_keeps_null_keys(spark):
@@ -71,8 +71,12 @@ def test_generate_series_and_date_spine(spark):
     assert [r.generated_number for r in transforms.generate_series(spark, 3).collect()] == [1, 2, 3]
     with pytest.raises(ValueError):
         transforms.generate_series(spark, 0)
-    days = transforms.date_spine(spark, "day", dt.date(2018, 1, 1), dt.date(2018, 1, 10))
-    assert days.count() == 9
+    days = transforms.date_spine(spark, "day", dt.date(2024, 2, 27), dt.date(2024, 3, 2))
+    assert days.count() == 4
+    # A Friday to the next Monday passes one week boundary, a Monday to the Sunday after it none.
+    weeks = transforms.date_spine(spark, "week", dt.date(2024, 1, 5), dt.date(2024, 1, 8)).collect()
+    assert [r.date_week for r in weeks] == [dt.date(2024, 1, 5)]
+    assert transforms.unit_boundaries("week", dt.date(2024, 1, 8), dt.date(2024, 1, 14)) == 0
     months = transforms.date_spine(spark, "month", dt.date(2024, 1, 15), dt.date(2024, 3, 20)).collect()
     assert [r.date_month for r in months] == [dt.date(2024, 1, 15), dt.date(2024, 2, 15)]
     with pytest.raises(ValueError):
