@@ -43,12 +43,13 @@ STAGED_MESSAGE_COLUMNS = [
 ]
 
 
-def stage_messages(messages: DataFrame) -> DataFrame:
-    """Raw message rows with staged names (id, uuid and sender renamed); no filter."""
+def stage_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw message rows with staged names (id, uuid and sender renamed), and the
+    further columns ``keep``; no filter."""
     renamed = messages.withColumnsRenamed(
         {"id": "message_id", "uuid": "message_uuid", "masked_from_addr": "masked_sender"}
     )
-    return renamed.select(*STAGED_MESSAGE_COLUMNS)
+    return renamed.select(*STAGED_MESSAGE_COLUMNS, *keep)
 
 
 def tie_breakers(columns: list[str], used: list[str]) -> list:
@@ -77,11 +78,11 @@ def latest_message_version(messages: DataFrame) -> DataFrame:
     return pick_latest(stage_messages(messages))
 
 
-def pick_latest(staged: DataFrame) -> DataFrame:
-    """The latest of staged message versions per id; the choice is a total
-    order, so picking from any split of the versions and then again from the
-    winners gives the same row."""
-    w = Window.partitionBy("message_id").orderBy(*version_order())
+def pick_latest(staged: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """The latest of staged message versions per id (and per value of the columns
+    ``within``); the choice is a total order, so picking from any split of the
+    versions and then again from the winners gives the same row."""
+    w = Window.partitionBy(*within, "message_id").orderBy(*version_order())
     return (
         staged.withColumn("_version_rank", F.row_number().over(w))
         .filter(F.col("_version_rank") == 1)
@@ -151,6 +152,30 @@ def message_status_history(messages: DataFrame, statuses: DataFrame) -> DataFram
     return lifecycle_rows(latest_message_version(messages), status_pivot(statuses))
 
 
+def message_status_timeline(lifecycle: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Each lifecycle message with all its status events in order of time.
+
+    Events equal in every column count once; other repeats stay. A message
+    without events has an empty list. Spark removes repeats before the shuffle
+    on the message id.
+    """
+    order = ["timestamp", "id", "uuid", "status"]
+    rest = [c for c in statuses.columns if c not in order]
+    lists = (
+        statuses.where(F.col("status").isNotNull() & F.col("message_id").isNotNull())
+        .groupBy(F.col("message_id").alias("original_id"))
+        .agg(F.sort_array(F.collect_set(F.struct(*order, *rest))).alias("events"))
+    )
+    entry = lambda e: F.struct(e["status"].alias("status"), e["timestamp"].alias("status_at"), e["uuid"].alias("status_uuid"))
+    return (
+        lifecycle.select("original_id", "uuid", "direction")
+        .join(lists, "original_id", "left")
+        .withColumn("history", F.transform(F.coalesce("events", F.array().cast(lists.schema["events"].dataType)), entry))
+        .withColumn("last_status", F.try_element_at("history", F.lit(-1))["status"])
+        .drop("events")
+    )
+
+
 def merge_pivots(pivots: DataFrame) -> DataFrame:
     """Combine partial status pivots of the same ids (latest times, any deletion)."""
     return pivots.groupBy("message_id").agg(

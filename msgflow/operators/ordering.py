@@ -122,3 +122,34 @@ def with_neighbours(
             f"{prefix}{c}", F.when(F.col("_edge"), F.col("_carry")[c]).otherwise(F.col(f"{prefix}{c}"))
         )
     return joined.drop(_PART, _POS, _LOCAL, "_edge", "_carry")
+
+
+def with_nearest_marked(
+    df: DataFrame, order: list[Column], mark: Column, cols: list[str], num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``before`` and ``after``: structs of ``cols`` of the nearest marked rows
+    up to and behind each row in the whole-table order, NULL where there is none.
+
+    A marked row is its own ``before``.
+    """
+    s = range_sorted(df.withColumn("_marked", F.when(mark, F.struct(*cols))), order, num_partitions)
+    up_to_here = Window.partitionBy(_PART).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    behind = Window.partitionBy(_PART).orderBy(F.col(_LOCAL).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    # The last and first marked row of each run, carried over any runs without one.
+    place = F.when(F.col("_marked").isNotNull(), F.col(_LOCAL))
+    ends = s.groupBy(_PART).agg(F.max_by("_marked", place).alias("_last"), F.min_by("_marked", place).alias("_first"))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.orderBy(F.col(_PART).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(
+        _PART,
+        F.last("_last", ignorenulls=True).over(earlier).alias("_earlier"),
+        F.last("_first", ignorenulls=True).over(later).alias("_later"),
+    )
+    return (
+        s.withColumn("before", F.last("_marked", ignorenulls=True).over(up_to_here))
+        .withColumn("after", F.last("_marked", ignorenulls=True).over(behind))
+        .join(F.broadcast(carried), _PART)
+        .withColumn("before", F.coalesce("before", "_earlier"))
+        .withColumn("after", F.coalesce("after", "_later"))
+        .drop(_PART, _POS, _LOCAL, "_marked", "_earlier", "_later")
+    )

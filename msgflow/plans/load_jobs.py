@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from msgflow.operators.history import HISTORY_SCHEMA, daily_states, extend_history
 from msgflow.plans.common import table
 from msgflow.schemas import MESSAGES_SCHEMA, STATUSES_SCHEMA
 from msgflow.session import run_path
@@ -65,3 +67,40 @@ def tsv_snapshot_write(
     base = out_root or run_path(spark, "snapshots")
     tsv.write_snapshot(table(spark, data_dir, "messages"), base, prefix, day)
     return tsv.read_snapshot(spark, base, prefix, day, MESSAGES_SCHEMA)
+
+
+def message_history(spark: SparkSession, data_dir: str, history_root: str | None = None) -> DataFrame:
+    """Every state each message had in the daily exports, from which day to which.
+
+    The history is kept at ``history_root`` with what had landed of each day. A
+    later run loads only days that are new or of which more has landed since.
+    """
+    store = VersionedTable(spark, history_root or run_path(spark, "message_history"))
+    day = F.to_date(F.nullif(exports.snapshot_day_of(exports.MESSAGES_PREFIX), F.lit("")), "yyyyMMdd")
+    lines = (
+        table(spark, data_dir, "landing_lines")
+        .where(F.col("file_name").startswith(exports.MESSAGES_PREFIX))
+        .withColumn("day", day)
+        .where("day IS NOT NULL")
+    )
+    # One row per export day: small, whatever the exports hold.
+    landed = lines.groupBy("day").agg(F.count("*").alias("lines"), F.max("modified_at").alias("modified_at")).collect()
+    known, history = set(), spark.createDataFrame([], HISTORY_SCHEMA)
+    if store.current_path():
+        known, history = set(store.read(part="days").collect()), store.read(part="history")
+    changed = [row["day"] for row in landed if row not in known]
+    if not changed:
+        return history
+
+    loaded = run_path(spark, "checked_days")
+    cells = exports.check_cells(lines.where(F.col("day").isin(changed)), MESSAGES_SCHEMA, {"uuid"}, {"uuid"})
+    cells.withColumn("day", day).write.parquet(loaded)
+    states = daily_states(spark.read.parquet(loaded).where("reason = ''"))
+    days = {row["day"]: row for row in [*known, *landed]}
+    store.write_parts(
+        {
+            "history": extend_history(history, [row["day"] for row in known], states, changed),
+            "days": spark.createDataFrame(list(days.values()), "day date, lines bigint, modified_at timestamp"),
+        }
+    )
+    return store.read(part="history")

@@ -1,6 +1,6 @@
 -- Typed rows of the newest messages snapshot; a line with any untypable value, or no uuid, is left out.
 WITH named AS (
-    SELECT *, regexp_extract(file_name, '^whatsapp_messages_([0-9]{8})-[0-9]+\.tsv$', 1) AS day FROM export_lines
+    SELECT *, regexp_extract(file_name, '^whatsapp_messages_([0-9]{8})(?:-[0-9]+)?\.tsv$', 1) AS day FROM export_lines
 ),
 newest AS (SELECT max(day) AS d FROM named WHERE day <> ''),
 cells AS (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msgflow.operators import audit, reports
+from msgflow.operators import audit, outreach, replies, reports
 from msgflow.plans.common import lifecycle, table
 
 
@@ -46,3 +46,18 @@ def daily_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def template_broadcast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.template_broadcast_report(lifecycle(spark, data_dir))
+
+
+def reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every message a contact wrote, the service message it followed and the next one sent back."""
+    return replies.reply_times(lifecycle(spark, data_dir))
+
+
+def reach_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and in which languages the service reaches its enrolled contacts."""
+    return outreach.reach_by_district(lifecycle(spark, data_dir), table(spark, data_dir, "contacts"))
+
+
+def enrolment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of enrolment, how many contacts still write in the months after it."""
+    return outreach.enrolment_retention(lifecycle(spark, data_dir), table(spark, data_dir, "contacts"))

@@ -113,8 +113,15 @@ def checked_lines(
     """(checked lines, day) of the newest (or given) snapshot day: every kept
     line with its typed values and ``reason`` ('' when every value is valid)."""
     day = day or latest_snapshot_day(lines, prefix)
-    rows = lines.filter(F.col("file_name").startswith(f"{prefix}_{day}-")).filter(F.col("line_no") > 0)
-    rows = rows.filter(snapshot_day_of(prefix) == day)
+    rows = lines.filter(F.col("file_name").startswith(f"{prefix}_{day}")).filter(snapshot_day_of(prefix) == day)
+    return check_cells(rows, schema, uuid_columns, required_uuid), day
+
+
+def check_cells(
+    lines: DataFrame, schema: T.StructType, uuid_columns: set[str], required_uuid: set[str] = frozenset()
+) -> DataFrame:
+    """Type the cells of landed lines; ``reason`` names the values that break a rule."""
+    rows = lines.filter(F.col("line_no") > 0)
     width = len(schema.fields)
     # One column per cell position, with missing-value tokens turned into NULL.
     # Cells are taken one by one (not by transforming the whole array) so the
@@ -144,10 +151,9 @@ def checked_lines(
             bad = bad | cell.isNull()
         problems.append(F.when(bad, F.lit(f"bad {field.name}")))
     reasons = F.array_join(F.array_compact(F.array(*problems)), "; ")
-    checked = rows.select(
+    return rows.select(
         "file_name", "line_no", reasons.alias("reason"), *[F.col(f"_v{i}").alias(f.name) for i, f in enumerate(schema.fields)]
     )
-    return checked, day
 
 
 def split_checked(checked: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:

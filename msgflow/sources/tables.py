@@ -8,6 +8,7 @@ TABLE_NAMES = (
     "messages",
     "statuses",
     "export_lines",
+    "landing_lines",
     "audit_log",
     "contacts",
     "facilities",

@@ -62,16 +62,24 @@ class VersionedTable:
 
     def write(self, df: DataFrame, key: str | None = None, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version and make it current; returns its path."""
-        key = key or time_key()
-        tag = uuid.uuid4().hex[:8]
-        path = f"{self.root}/v-{key}-{tag}"
+        path = self.stage(df, key, partition_by)
+        self.publish(path)
+        return path
+
+    def stage(self, df: DataFrame, key: str | None = None, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as a version that readers don't see yet; returns its path."""
+        path = f"{self.root}/v-{key or time_key()}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists").format(self.fmt).options(**self.options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        fs.touch(self.spark, f"{self.root}/{_MARKERS}/{key}.{tag}")
         return path
 
+    def publish(self, path: str) -> None:
+        """Make a staged version the current one."""
+        key, tag = path.removeprefix(f"{self.root}/v-").rsplit("-", 1)
+        fs.touch(self.spark, f"{self.root}/{_MARKERS}/{key}.{tag}")
+
     def read(self, schema=None, part: str | None = None) -> DataFrame | None:
         path = self.current_path()
         if path is None:
