@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from msgflow.operators.ordering import HOT_GROUP_ROWS, largest_group, with_neighbours
+from msgflow.operators.ordering import with_neighbours
 
 
 def _c(col: Column | str) -> Column:
@@ -162,16 +162,14 @@ def check_exclusive_ranges(
     gaps: str = "allowed",
     zero_length_range_allowed: bool = False,
     tie_breaker: list[str] | None = None,
-    hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Rows whose range is malformed or collides with the next range of its partition.
 
     Ranges are ordered by lower then upper bound (NULL last). A row fails when
     lower < upper (<= with zero length allowed) is not true, or when it has a
     next range and upper <= / = / < next lower (gaps allowed / not_allowed /
-    required) is not true. NULL bounds fail. Partitions are windowed directly
-    unless the largest one exceeds ``hot_group_rows``; then the whole-table
-    range split is used.
+    required) is not true. NULL bounds fail. The whole table is split by range,
+    so partitions of any size spread over the tasks.
     """
     if gaps not in ("allowed", "not_allowed", "required"):
         raise ValueError("gaps must be 'allowed', 'not_allowed' or 'required'")
@@ -183,21 +181,13 @@ def check_exclusive_ranges(
         + [F.col(t).asc_nulls_last() for t in ties]
     )
     keep = list(df.columns)
-    if parts and largest_group(df, parts) <= hot_group_rows:
-        # No hot partition: a window per partition in one shuffle.
-        w = Window.partitionBy(*parts).orderBy(*order[len(parts):])
-        with_next = df.withColumn(f"_next_{lower}", F.lead(lower).over(w))
-        has_next = F.lead(F.lit(1)).over(w).isNotNull()
-        with_next = with_next.withColumn("_has_next", has_next)
-        has_next = F.col("_has_next")
-    else:
-        marked = df.withColumn("_row", F.lit(1))
-        cols = [*parts, lower, upper, *ties, "_row"]
-        with_next = with_neighbours(marked, order, cols, prefix="_next_", direction="next")
-        # The last row overall has no next row, so its carried marker is NULL.
-        has_next = F.col("_next__row").isNotNull()
-        for p in parts:
-            has_next = has_next & F.col(f"_next_{p}").eqNullSafe(F.col(p))
+    marked = df.withColumn("_row", F.lit(1))
+    cols = [*parts, lower, upper, *ties, "_row"]
+    with_next = with_neighbours(marked, order, cols, prefix="_next_", direction="next")
+    # The last row overall has no next row, so its carried marker is NULL.
+    has_next = F.col("_next__row").isNotNull()
+    for p in parts:
+        has_next = has_next & F.col(f"_next_{p}").eqNullSafe(F.col(p))
     lo, hi, nxt = F.col(lower), F.col(upper), F.col(f"_next_{lower}")
     range_ok = (lo <= hi) if zero_length_range_allowed else (lo < hi)
     if gaps == "allowed":

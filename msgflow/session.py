@@ -33,6 +33,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local"):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all machines of the cluster share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="msgflow-checkpoints-"))
     return sc.getCheckpointDir().rstrip("/")

@@ -7,6 +7,7 @@ unlike Python's ``os`` functions, which only see the local machine.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -59,17 +60,10 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short hash of every file (path, size, modification time) below ``paths``.
 
     Equal fingerprints mean the inputs have not changed, so a table derived
-    from them can be reused.
+    from them can be reused. Spark lists the files, in parallel where there are
+    many, and reads none of them.
     """
-    import hashlib
-
-    entries = []
-    for path in paths:
-        fs, hpath = _fs_and_path(spark, path)
-        if not fs.exists(hpath):
-            raise FileNotFoundError(path)
-        it = fs.listFiles(hpath, True)
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    entry = F.xxhash64("path", "length", "modificationTime")
+    count, total = files.agg(F.count("*"), F.coalesce(F.sum(entry.cast("decimal(38,0)")), F.lit(0))).first()
+    return f"{count}-{int(total) % (1 << 64):016x}"

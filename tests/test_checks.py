@@ -104,16 +104,14 @@ def _ranges(spark):
 def test_exclusive_ranges_modes(spark):
     df = _ranges(spark)
 
-    for bound in (0, 1000):  # 0 forces the range split, 1000 the per-partition window
-
-        def bad(**kw):
-            out = checks.check_exclusive_ranges(df, "lo", "hi", ["k"], tie_breaker=["w"], hot_group_rows=bound, **kw)
-            return sorted(r.w for r in out.collect())
-
-        assert bad() == [2, 4, 5]
-        assert bad(zero_length_range_allowed=True) == [2, 5]
-        assert bad(gaps="not_allowed") == [2, 4, 5, 6]
-        assert bad(gaps="required") == [1, 2, 4, 5]
+    def bad(**kw):
+        out = checks.check_exclusive_ranges(df, "lo", "hi", ["k"], tie_breaker=["w"], **kw)
+        return sorted(r.w for r in out.collect())
+
+    assert bad() == [2, 4, 5]
+    assert bad(zero_length_range_allowed=True) == [2, 5]
+    assert bad(gaps="not_allowed") == [2, 4, 5, 6]
+    assert bad(gaps="required") == [1, 2, 4, 5]
 
 
 def test_relationships(spark):
