@@ -29,9 +29,18 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# Looser shapes: addresses written out in words, and grouped numbers without a leading plus.
+# Looser shapes: addresses written out in words, cards next to other digits, and numbers in one to six groups.
 _SPELT = re.compile(r"(?<![\w.])[\w.+-]{1,64} ?[\[(](?:at|AT)[\])] ?[\w-]{1,63}(?: ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[a-zA-Z]{2,10})+")
-_NUMBER = re.compile(r"(?<![\w.,+/-])\(?[0-9]{2,5}\)?(?:[ .-]\(?[0-9]{2,5}\)?){2,5}(?![\w/-])")
+_STRETCH = re.compile(r"[+(0-9][0-9()+ ./-]{8,}")
+_CARD_SHAPE = re.compile(
+    r"(?<![0-9])(?=((?:[0-9]{14,19}|[0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\3[0-9]{4,5})(?![0-9])))[0-9]"
+)
+_NUMBER = re.compile(
+    r"(?<![\w.,+/-])(?:\+[0-9]{1,3}|\(?[0-9]{2,5}\)?)(?:[ .-]\(?[0-9]{2,5}\)?){0,4}[ ./-]?\(?[0-9]{2,13}\)?(?![\w/-])"
+    r"|(?<![0-9])[0-9]{14,19}(?![0-9])"
+)
+# Unbroken phone numbers: with a leading zero, or an area code and exchange as in North America.
+_NATIONAL = re.compile(r"0[0-9]+|1?(?:[2-9][0-9]{2}){2}[0-9]{4}")
 
 # Top-level domains common in personal addresses.
 _ENDINGS = frozenset(["com", "de", "edu", "es", "eu", "fr", "gov", "in", "info", "io", "net", "org", "uk"])
@@ -81,24 +90,47 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _loose_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    found = [(m.start(), 0, m.end()) for m in _SPELT.finditer(text)] if "at" in text or "AT" in text else []
-    for m in _NUMBER.finditer(text):
-        if (n := len(_digits(m[0]))) >= 9:
-            found.append((m.start(), 2 if n >= 14 else 3, m.end()))
-    found.sort()
-    out, k, end = [], 0, 0
-    for start, kind, stop in found:  # both lists are in order
-        while k < len(taken) and taken[k][2] <= start:
-            k += 1
-        if start >= end and (k == len(taken) or taken[k][0] >= stop):
-            out.append((start, kind, stop))
-            end = stop
-    return out
+def _gaps(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """The stretches of a text that no span covers."""
+    free = 0
+    for start, _, stop in sorted(taken):
+        if start > free:
+            yield free, start
+        free = max(free, stop)
+    yield free, len(text)
+
+
+def _numeric(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of the gaps that can hold a number, each with the character after it."""
+    for start, stop in _gaps(text, taken):
+        for m in _STRETCH.finditer(text, start, stop):
+            yield m.start(), min(m.end() + 1, stop)
+
+
+def loose_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Further candidates, searched only between the spans already taken, so that these never hide a neighbour."""
+    found = []
+    if "at" in text or "AT" in text:
+        found += [(m.start(), 0, m.end()) for gap in _gaps(text, taken) for m in _SPELT.finditer(text, *gap)]
+    free = 0
+    for part in _numeric(text, taken + found):
+        for m in _CARD_SHAPE.finditer(text, *part):
+            if m.start() >= free and _luhn(_digits(m[1])):
+                free = m.end(1)
+                found.append((m.start(), 2, free))
+    for part in _numeric(text, taken + found):
+        for m in _NUMBER.finditer(text, *part):
+            if (n := len(_digits(m[0]))) >= 9:
+                found.append((m.start(), 2 if n >= 14 else 3, m.end()))
+    return sorted(found)
 
 
 def _votes(text: str, start: int, kind: int, stop: int, base: bool) -> str:
-    """One character per labeler: 1 for, 0 against, - no opinion."""
+    """One character per labeler: 1 for, 0 against, - no opinion.
+
+    The first is the strict pattern. It judges a further candidate by itself,
+    as it may have missed it only for the digits beside it.
+    """
     value, digits = text[start:stop], _digits(text[start:stop])
     before, after = text[max(0, start - _WINDOW) : start], text[stop : stop + 1]
     if kind == 0:
@@ -108,10 +140,11 @@ def _votes(text: str, start: int, kind: int, stop: int, base: bool) -> str:
     elif kind == 2:
         known = digits[:1] in ("3", "4", "5", "6") and _luhn(digits)
     else:
-        known = 10 <= len(digits) <= 15
+        known = 10 <= len(digits) <= 15 and (not value.isdigit() or _NATIONAL.fullmatch(value) is not None)
+    strict = base or (0, kind, stop - start) in base_spans(value)
     return "".join(
         [
-            "1" if base else "0",
+            "1" if strict else "0",
             "1" if known else "0",
             "1" if _CUE[KINDS[kind]].search(before) else "-",
             "0" if _NOT.search(before) else "-",
@@ -122,11 +155,13 @@ def _votes(text: str, start: int, kind: int, stop: int, base: bool) -> str:
 
 def _features(text: str, start: int, kind: int, stop: int) -> list[int]:
     """Hashed traits of a candidate and of the words beside it."""
-    value = text[start:stop]
+    value, digits = text[start:stop], _digits(text[start:stop])
     shape = re.sub(r"[A-Za-z]+", "a", re.sub(r"[0-9]", "0", value))[:40]
     before = text[max(0, start - _WINDOW) : start].lower().split()
     after = text[stop : stop + _WINDOW].lower().split()
-    traits = [KINDS[kind], f"n{len(value) // 4}", f"d{len(_digits(value))}", f"s{shape}", f"f{value[:1].isdigit()}"]
+    traits = [KINDS[kind], f"n{len(value) // 4}", f"d{len(digits)}", f"s{shape}", f"f{value[:1].isdigit()}"]
+    if kind == 2:
+        traits.append(f"c{_luhn(digits)}")
     traits += [f"b{w}" for w in before[-2:]] + [f"a{w}" for w in after[:1]]
     return [zlib.crc32(f"{KINDS[kind]} {t}".encode()) % _BUCKETS for t in traits]
 
@@ -140,7 +175,7 @@ def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             spans.append(
                 [
                     (KINDS[k], s, e, own, _votes(text, s, k, e, own), _features(text, s, k, e))
-                    for own, group in ((True, base), (False, _loose_spans(text, base)))
+                    for own, group in ((True, base), (False, loose_spans(text, base)))
                     for s, k, e in group
                 ]
             )

@@ -18,7 +18,7 @@ from msgflow.llm.language import ByteNetwork, identify_languages
 from msgflow.llm.mixing import mix_sources
 from msgflow.llm.near_duplicates import near_duplicate_groups
 from msgflow.llm.packing import pack_documents
-from msgflow.llm.personal_data import personal_data
+from msgflow.llm.personal_data import loose_spans, personal_data
 from msgflow.llm.quality import score_quality
 from msgflow.llm.repeated_text import remove_repeats
 from msgflow.llm.warc import read_archives, write_archives
@@ -178,6 +178,21 @@ def test_personal_data_adds_to_strict_matches(spark, nothing):
     assert personal_data(nothing).count() == 0
 
 
+def test_personal_data_beside_other_digits(spark):
+    # Numbers are made up for this test.
+    texts = ["card 4111111111111111 5500000000000004 1", "card 12 4111 1111 1111 1111", "call +1 (555) 010-9999 10.0.0.1"]
+    texts += ["card 4111111111111111", "call +1 (555) 010-9999", "item 1234567890123456"] * 20
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [texts[r.doc_id][s.start : s.stop] for s in r.spans] for r in personal_data(table).collect()}
+    assert got[0] == ["4111111111111111", "5500000000000004"] and got[1] == ["4111 1111 1111 1111"]
+    assert got[2] == ["+1 (555) 010-9999", "10.0.0.1"] and got[5] == []
+
+
+@pytest.mark.parametrize("number", ["030 1234567", "030/1234567", "(030) 1234567", "0301234567", "1234567890123456"])
+def test_numbers_without_strict_match_are_candidates(number):
+    assert [f"tel {number} x"[a:b] for a, _, b in loose_spans(f"tel {number} x", [])] == [number]
+
+
 def test_nearest_neighbours_reach_recall(spark):
     r = np.random.default_rng(1)
     data = r.normal(size=(600, 16)).astype(np.float32)
