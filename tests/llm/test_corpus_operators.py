@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_exact_copies, drop_near_copies
 from msgflow.llm.components import components
 from msgflow.llm.encoding import WordEncoder
 from msgflow.llm.exact_dedup import exact_groups
@@ -123,6 +124,20 @@ def test_near_duplicates_match_all_pairs(docs, rows, nothing):
     assert near_duplicate_groups(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, scratch):
+    words = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(words), " ".join([*words[:-1], "changed"]), "something else"
+    rows = [(1, text), (1, text), (2, text), (2, text), (None, near), (2, near), (2, near), (None, other), (None, other), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    docs.write.parquet(f"{scratch}/docs")
+    key = lambda r: (r[0] or 0, r[1] or "")
+    for table in (docs, spark.read.parquet(f"{scratch}/docs")):
+        exact = drop_exact_copies(spark, table, scratch)
+        assert sorted(map(tuple, exact.collect()), key=key) == sorted([(2, text), (2, near), (None, other), (3, None)], key=key)
+        left = sorted(map(tuple, drop_near_copies(spark, table, scratch).collect()), key=key)
+        assert [r[0] for r in left] == [None, 1, 3] and left[0][1] == other
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(1, 41)} | {(90, 80)}
