@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_exact_copies, drop_near_copies
+from corpus_pipeline import drop_exact_copies, drop_near_copies, keep_identified
 from msgflow.llm.components import components
 from msgflow.llm.encoding import WordEncoder
 from msgflow.llm.exact_dedup import exact_groups
@@ -182,6 +182,11 @@ def test_language_gradients_and_undetermined_texts(spark, docs, nothing):
     assert identify_languages(nothing, F.lit(True)).count() == 0
 
 
+def test_texts_stay_where_no_language_is_known(spark, scratch):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "été", None), (3, "12 34", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_identified(spark, docs, scratch).collect()} == {1, 2}
+
+
 def test_personal_data_adds_to_strict_matches(spark, nothing):
     # Addresses and numbers are made up for this test.
     texts = ["mail a.b@example.com now", "ip 10.0.0.1 or 10.0.0.999", "card 4111 1111 1111 1111", "call +1 (555) 010-9999.", None, "", "plain words 12"]
