@@ -132,7 +132,8 @@ def nearest_neighbours(
     usable = lambda rows: rows.select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector")
     ).where(F.col("vec_id").isNotNull() & _usable(F.col("vector")))
-    rows, asked = usable(vectors), usable(queries)
+    # A repeated row would take the place of another neighbour.
+    rows, asked = usable(vectors).distinct(), usable(queries)
     lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "length").head(64)
     length = lengths[0]["length"] if lengths else 0
     total = lengths[0]["n"] if lengths else 0

@@ -231,6 +231,13 @@ def test_nearest_neighbours_reach_recall(spark):
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_repeated_vectors_leave_room_for_others(spark):
+    rows = [(i, [1.0, i / 100]) for i in range(40)]
+    table = spark.createDataFrame(rows + rows[1:3] * 15, "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == list(range(1, 11))
+
+
 def test_quality_finds_held_out_junk(spark, data_root):
     folder = f"{data_root}/sf0.01"
     scored = score_quality(spark.read.parquet(f"{folder}/documents.parquet"))
