@@ -14,6 +14,7 @@ from msgflow.llm.packing import pack_documents
 from msgflow.llm.personal_data import KINDS, personal_data
 from msgflow.llm.quality import score_quality
 from msgflow.llm.repeated_text import remove_repeats
+from msgflow.llm.sharding import shuffle_into_shards
 from msgflow.llm.warc import read_archives, write_archives
 from msgflow.session import run_path
 from msgflow.sources.tables import read_table
@@ -94,3 +95,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good the text of each document is, learnt from simple labelers."""
     return score_quality(read_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of each document in a random order; shard sizes differ by one row at most."""
+    return shuffle_into_shards(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
