@@ -17,7 +17,7 @@ _LETTERS = "a-zß-öø-ÿ"
 # Runs of small Latin letters that end at white space, a full stop or a comma; else all up to white space.
 _PART = re.compile(rf"[{_LETTERS}]++(?=[ \t\r\n.,]|\Z)|[^ \t\r\n]+")
 _WORD = re.compile(rf"[{_LETTERS}]+\Z")
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 
 
 class _Parts(dict):

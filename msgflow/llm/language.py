@@ -9,7 +9,6 @@ time on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 STEPS = 64  # bytes in a window
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = r"\p{L}"
 _AT_ONCE = 4096  # windows computed together
 
 
@@ -144,7 +143,7 @@ def train_network(labelled: DataFrame, per_language: int = 400, windows_per_docu
     Returns None if there is nothing to learn from.
     """
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    usable = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL").where(F.col("text").rlike(_LETTER))
     chosen = usable.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= per_language)
     sample = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("text", "lang").toPandas()
     if sample.empty:
@@ -185,7 +184,7 @@ def identify_languages(
             result = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0}, index=range(len(batch)))
             where, texts, size = [], [], 0
             for i, text in enumerate(batch):
-                if network and text and _LETTER.search(text):
+                if network and text:
                     where.append(i)
                     texts.append(_prepared(text))
                     size += len(texts[-1])
@@ -196,7 +195,9 @@ def identify_languages(
                     where, texts, size = [], [], 0
             yield result
 
-    predicted = F.pandas_udf(predict, "lang_pred string, score double")(F.col(text_col))
+    predicted = F.pandas_udf(predict, "lang_pred string, score double")(
+        F.when(F.col(text_col).rlike(_LETTER), F.col(text_col))
+    )
     return docs.select(
         F.col(id_col).alias("doc_id"), predicted.alias("found"), *([F.struct("*").alias("row")] if with_row else [])
     ).select("doc_id", "found.lang_pred", "found.score", *(["row"] if with_row else []))

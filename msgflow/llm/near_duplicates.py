@@ -5,9 +5,9 @@ many of them has no partner and is done. The others are indexed by prefixes of
 their shingles, rarest first. A rare shingle is an index entry of its own.
 Frequent shingles are dealt into classes and enter as combinations of two of a
 class; the prefix is extended until similar documents must share an entry.
-Documents that share entries form clusters, and within a cluster all pairs are
-verified on the whole sets. Large clusters are verified in blocks of bounded
-size, so no group has to fit one task.
+Documents that share entries are verified on the whole sets, cluster by cluster
+or entry by entry, whichever takes fewer comparisons. Large groups are verified
+in blocks of bounded size, so none has to fit one task.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ _ODD = 0x9E3779B97F4A7C15
 _TURN = np.array([pow(_ODD, k, 1 << 64) for k in range(1 << 10)], np.uint64)
 _FREQUENT = 16  # shingles in more places than this are indexed in pairs
 _CELL = 2048  # documents verified together
+_ROWS, _COLUMNS = 256, 512  # of these, documents and shingles in one piece of the comparison
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -110,20 +111,24 @@ def linked(sets: list[np.ndarray], counts: np.ndarray, percent: int) -> np.ndarr
     column, row = (np.cumsum(often) - 1)[column[keep := often[column]]], row[keep]
     order = column.argsort(kind="stable")
     column, row = column[order], row[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(64, (1 << 21) // len(sets))
-    for start in range(0, int(often.sum()), width):
-        a, b = np.searchsorted(column, [start, start + width])
-        block = np.zeros((len(sets), width), np.float32)
-        block[row[a:b], column[a:b] - start] = 1
-        common += block @ block.T
-    return 100 * common >= percent * (counts[:, None] + counts[None] - common)
+    similar = np.zeros((len(sets), len(sets)), bool)
+    for top in range(0, len(sets), _ROWS):
+        common = np.zeros((min(_ROWS, len(sets) - top), len(sets) - top), np.float32)
+        for start in range(0, int(often.sum()), _COLUMNS):
+            a, b = np.searchsorted(column, [start, start + _COLUMNS])
+            block = np.zeros((len(sets), _COLUMNS), np.float32)
+            block[row[a:b], column[a:b] - start] = 1
+            common += block[top : top + _ROWS] @ block[top:].T
+        both = counts[top : top + _ROWS, None] + counts[None, top:]
+        similar[top : top + _ROWS, top:] = (100 + percent) * common.astype(float) >= percent * both
+        similar[top:, top : top + _ROWS] = similar[top : top + _ROWS, top:].T
+    return similar
 
 
 def _verify(part: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Link every document to the smallest one it reaches within its cell."""
     out = []
-    for _, cell in part.groupby(["cluster", "low", "high"]):
+    for _, cell in part.groupby(["group", "low", "high"]):
         if len(cell) > 1:
             ids = cell["rep"].to_numpy(np.int64)
             link = linked([np.frombuffer(t, np.uint64) for t in cell["tokens"]], cell["n_shingles"].to_numpy(float), percent)
@@ -131,11 +136,33 @@ def _verify(part: pd.DataFrame, percent: int) -> pd.DataFrame:
             label, before = ids, None
             while before is None or (label != before).any():
                 before = label
-                label = np.where(link, label[None], np.iinfo(np.int64).max).min(1)
+                pieces = (link[top : top + _ROWS] for top in range(0, len(link), _ROWS))
+                label = np.concatenate([np.where(piece, label, np.iinfo(np.int64).max).min(1) for piece in pieces])
             out.append(pd.DataFrame({"a": ids, "b": label}))
     return pd.concat(out) if out else pd.DataFrame({"a": [], "b": []})
 
 
+def groups_to_verify(entries: DataFrame) -> DataFrame:
+    """``rep, group``: every two documents that share an index entry meet in a group, where they are compared.
+
+    ``entries`` has ``rep, entry``. Documents connected by entries form a
+    cluster. Copies share many entries, so their cluster is compared as a whole.
+    Where common phrases chain unlike documents into a long cluster, comparing
+    entry by entry takes fewer pairs, so each entry is a group there.
+    """
+    hubs = entries.groupBy("entry").agg(F.min("rep").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    clusters = components(entries.join(hubs, "entry").select("rep", "hub")).toDF("rep", "cluster").checkpoint()
+    clusters = clusters.union(clusters.select("cluster", "cluster").distinct())
+    pairs = lambda n: F.sum(F.col(n).cast("double") * F.col(n))
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
+    by_entry = hubs.join(clusters.withColumnRenamed("rep", "hub"), "hub").groupBy("cluster").agg(pairs("n").alias("pairs"))
+    long = sizes.join(by_entry, "cluster").where("double(n) * n > pairs").select("cluster").checkpoint()
+    apart = entries.join(hubs.select("entry"), "entry").join(clusters.join(long, "cluster"), "rep")
+    return clusters.join(long, "cluster", "left_anti").select("rep", F.xxhash64("cluster").alias("group")).union(
+        apart.select("rep", F.xxhash64("entry", F.lit("entry")).alias("group"))
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -188,17 +215,15 @@ def near_duplicate_groups(
     same = rows.where("same IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("rep")).where("rep IS NOT NULL")
     reps = rows.join(same.withColumnRenamed("rep", "doc_id"), ["same", "doc_id"]).dropDuplicates(["doc_id"])
     entries = reps.select(F.col("doc_id").alias("rep"), F.explode("entries").alias("entry"))
-    hubs = entries.groupBy("entry").agg(F.min("rep").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    clusters = components(entries.join(hubs, "entry").select("rep", "hub")).toDF("rep", "cluster").checkpoint()
-    clusters = clusters.union(clusters.select("cluster", "cluster").distinct())
-    parts = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / F.lit(_CELL)).cast("int").alias("parts"))
+    groups = groups_to_verify(entries).checkpoint()
+    parts = groups.groupBy("group").agg(F.ceil(F.count("*") / F.lit(_CELL)).cast("int").alias("parts"))
     cells = (
-        clusters.join(parts, "cluster")
+        groups.join(parts, "group")
         .withColumn("own", F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int"))
         .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-        .select("rep", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .select("rep", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .join(reps.select(F.col("doc_id").alias("rep"), "n_shingles", "tokens"), "rep")
-        .withColumn("task", F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(8 * count)).cast("int"))
+        .withColumn("task", F.pmod(F.xxhash64("group", "low", "high"), F.lit(8 * count)).cast("int"))
     )
     links = cells.groupBy("task").applyInPandas(lambda part: _verify(part, percent), "a long, b long")
     found = components(links)

@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_exact_copies, drop_near_copies, keep_identified
+from msgflow.llm import near_duplicates
 from msgflow.llm.components import components
 from msgflow.llm.encoding import WordEncoder
 from msgflow.llm.exact_dedup import exact_groups
 from msgflow.llm.graph_search import nearest_neighbours
 from msgflow.llm.language import ByteNetwork, identify_languages
 from msgflow.llm.mixing import mix_sources
-from msgflow.llm.near_duplicates import near_duplicate_groups
+from msgflow.llm.near_duplicates import groups_to_verify, near_duplicate_groups
 from msgflow.llm.packing import pack_documents
 from msgflow.llm.personal_data import loose_spans, personal_data
 from msgflow.llm.quality import score_quality
@@ -124,6 +125,26 @@ def test_near_duplicates_match_all_pairs(docs, rows, nothing):
     assert near_duplicate_groups(nothing).count() == 0
 
 
+def test_long_chains_are_compared_entry_by_entry(spark):
+    # A chain of 300 documents that share a phrase with the next one only, and 30 copies that share ten.
+    chain = [(i, 1000 + i + k) for i in range(300) for k in (0, 1)]
+    copies = [(i, 5000 + k) for i in range(400, 430) for k in range(10)]
+    groups: dict = {}
+    for r in groups_to_verify(spark.createDataFrame(chain + copies, "rep long, entry long")).collect():
+        groups.setdefault(r.group, set()).add(r.rep)
+    assert sorted(map(sorted, groups.values())) == [*([i, i + 1] for i in range(299)), [*range(400, 430)]]
+
+
+def test_comparison_in_pieces(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_ROWS", 3)
+    monkeypatch.setattr(near_duplicates, "_COLUMNS", 4)
+    r = np.random.default_rng(3)
+    sets = [np.unique(r.integers(0, 12, r.integers(1, 12))).astype(np.uint64) for _ in range(20)]
+    got = near_duplicates.linked(sets, np.array([len(s) for s in sets], float), 60)
+    want = [[100 * len({*a} & {*b}) >= 60 * len({*a} | {*b}) for b in sets] for a in sets]
+    assert (got == np.array(want)).all()
+
+
 def test_one_row_of_each_group_stays(spark, scratch):
     words = [f"w{i}" for i in range(60)]
     text, near, other = " ".join(words), " ".join([*words[:-1], "changed"]), "something else"
@@ -177,7 +198,9 @@ def test_language_gradients_and_undetermined_texts(spark, docs, nothing):
         below = loss()
         weight[at] += step
         assert abs((above - below) / (2 * step) - slopes[name][at]) < 1e-6
-    got = {r.doc_id: r for r in identify_languages(docs, F.lit(True)).collect()}
+    digits = spark.createDataFrame([(90, "10²", None, None, None, None), (91, "½ ①", None, None, None, None)], SCHEMA)
+    got = {r.doc_id: r for r in identify_languages(docs.union(digits), F.lit(True)).collect()}
+    assert [(got[i].lang_pred, got[i].score) for i in (90, 91)] == [("und", 0.0)] * 2
     assert [got[i].lang_pred for i in (5, 6, 7, 8)] == ["und", "und", "und", "en"]
     assert identify_languages(nothing, F.lit(True)).count() == 0
 
