@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from msgflow.functions.time import seconds_between, week_start
 
-# HLL sketch size (2^12 registers): about 1.6% standard error, and exact
-# counting while a sketch still holds fewer values than its list capacity.
-HLL_LG_K = 12
+# HLL sketch size (2^14 registers): about 0.8% standard error, so 5% is six of
+# them away, and exact counting while a sketch still holds few values.
+HLL_LG_K = 14
 # Rank accuracy of the quantile sketch (relative rank error about 1/10000).
 QUANTILE_ACCURACY = 10_000
 

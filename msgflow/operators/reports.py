@@ -128,7 +128,7 @@ def late_status_report(statuses: DataFrame, late_after_seconds: int = 86_400) ->
 def duplicate_hotspots(flagged: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` (sender, direction) pairs with the most rapid-duplicate flags."""
     counted = flagged.groupBy("masked_from_addr", "direction").agg(
-        F.count(F.lit(1)).alias("flags"), F.count_distinct("content").alias("distinct_contents")
+        F.count(F.lit(1)).alias("flags"), F.count_distinct("same_message").alias("distinct_contents")
     )
     return counted.orderBy(
         F.col("flags").desc(), F.col("masked_from_addr").asc_nulls_first(), F.col("direction").asc_nulls_first()

@@ -11,6 +11,7 @@ from msgflow.operators import audit
 from msgflow.plans.common import DEFAULT_RUN_AT, lifecycle, table
 from msgflow.schemas import AUDIT_LOG_SCHEMA
 from msgflow.session import run_path
+from msgflow.sources.buckets import BucketedTable, hashed
 from msgflow.sources.versioned import VersionedTable
 
 
@@ -41,17 +42,23 @@ def _run_log(
     run_at: dt.datetime,
     use_watermark: bool,
 ) -> DataFrame:
-    """Merge new issues into the log at ``log_root`` (seeded from the data
-    folder's audit_log when it has no version yet) and switch readers to it."""
-    log = VersionedTable(spark, log_root or run_path(spark, "audit_log"))
-    prior = log.read(schema=AUDIT_LOG_SCHEMA)
-    if prior is None:
-        prior = table(spark, data_dir, "audit_log")
-    merged = audit.refresh(
+    """Merge new issues into the log at ``log_root`` and switch readers to it.
+
+    The first run starts from the data folder's audit_log. Later ones rewrite
+    only the buckets of the log that get new rows, and nothing if there are none.
+    """
+    store = VersionedTable(spark, log_root or run_path(spark, "audit_log"))
+    log = BucketedTable(store, "audit_log", AUDIT_LOG_SCHEMA, hashed("audit_id"))
+    prior = log.read() if log.folders else table(spark, data_dir, "audit_log")
+    added = audit.new_issues(
         table(spark, data_dir, "messages"), lifecycle(spark, data_dir), prior, run_at, use_watermark=use_watermark
     )
-    log.write(merged)
-    return log.read(schema=AUDIT_LOG_SCHEMA)
+    if not log.folders:
+        log.replace([], audit.keyed_upsert(prior, added, "audit_id"))
+    else:
+        log.upsert(added, "audit_id")
+    store.write_parts({"audit_log": log.listed()})
+    return log.read()
 
 
 def refresh_audit_log(

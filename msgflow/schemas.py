@@ -54,20 +54,24 @@ AUDIT_LOG_SCHEMA = T.StructType(
 
 ISSUE_COLUMNS = ["related_uuid", "check_name", "severity", "issue_details"]
 
-LIFECYCLE_COLUMNS = [
-    "uuid",
-    "original_id",
-    "content",
-    "rendered_content",
-    "message_type",
-    "direction",
-    "masked_addressees",
-    "masked_sender",
-    "message_created_at",
-    "sent_at",
-    "delivered_at",
-    "read_at",
-    "failed_at",
-    "seconds_to_read",
-    "has_delete_log",
-]
+LIFECYCLE_SCHEMA = T.StructType(
+    [
+        T.StructField("uuid", T.StringType()),
+        T.StructField("original_id", T.LongType()),
+        T.StructField("content", T.StringType()),
+        T.StructField("rendered_content", T.StringType()),
+        T.StructField("message_type", T.StringType()),
+        T.StructField("direction", T.StringType()),
+        T.StructField("masked_addressees", T.StringType()),
+        T.StructField("masked_sender", T.StringType()),
+        T.StructField("message_created_at", T.TimestampType()),
+        T.StructField("sent_at", T.TimestampType()),
+        T.StructField("delivered_at", T.TimestampType()),
+        T.StructField("read_at", T.TimestampType()),
+        T.StructField("failed_at", T.TimestampType()),
+        T.StructField("seconds_to_read", T.LongType()),
+        T.StructField("has_delete_log", T.IntegerType()),
+    ]
+)
+
+LIFECYCLE_COLUMNS = LIFECYCLE_SCHEMA.names

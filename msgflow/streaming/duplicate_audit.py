@@ -1,130 +1,78 @@
-"""Rapid-duplicate flags computed as messages stream in, with bounded state.
+"""Rapid-duplicate flags kept right while messages stream in, in any order.
 
-Messages are grouped by (sender, direction, content). A row's flag depends on
-the row before it in its group, which may arrive later, so a row is only
-decided once the event-time watermark has passed it (no earlier row can still
-arrive). Each group keeps in state just the rows not yet decided and the last
-decided row; once the watermark is ten seconds past that row the group's
-state is dropped, because no later row can be within ten seconds of it.
-Rows later than the watermark allows are dropped by Spark; the batch backfill
-(``full_audit_backfill``) catches them.
+A message is flagged if the same text from the same sender came shortly before
+it. A new message can therefore only change its own flag and that of the next
+one. The job stores what the comparison needs of every message by day. Each
+micro-batch adds its rows and runs the batch operator again over the days that
+got rows and their neighbours, so late messages count and no message waits in
+memory for a watermark. A sender's broadcast spreads over the tasks as it does
+in the batch job.
 
-Flags are appended to an append-only audit table, one part per micro-batch.
+At the end of a run the flags are merged into the audit log.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from msgflow.functions.keys import surrogate_key
-from msgflow.functions.time import seconds_text
-from msgflow.operators.audit import DUPLICATE, DUPLICATE_WINDOW_SECONDS
-from msgflow.schemas import AUDIT_LOG_SCHEMA, MESSAGES_SCHEMA
-from msgflow.sources.versioned import AppendOnlyTable, batch_key
-from msgflow.streaming.common import file_stream, run_to_end, use_rocksdb_state
+from msgflow.operators import audit
+from msgflow.schemas import MESSAGES_SCHEMA
+from msgflow.session import run_path
+from msgflow.sources.buckets import BucketedTable
+from msgflow.sources.versioned import VersionedTable, batch_key
+from msgflow.streaming.common import file_stream, run_to_end
 
-# The per-group code runs on Python workers; ship this module by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-WINDOW_MICROS = DUPLICATE_WINDOW_SECONDS * 1_000_000
-
-OUTPUT_SCHEMA = T.StructType(
+KEYS_SCHEMA = T.StructType(
     [
-        T.StructField("related_uuid", T.StringType()),
-        T.StructField("gap_micros", T.LongType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("uuid", T.StringType()),
+        T.StructField("masked_from_addr", T.StringType()),
+        T.StructField("direction", T.StringType()),
+        T.StructField("inserted_at", T.TimestampType()),
+        T.StructField("same_message", T.BinaryType()),
     ]
 )
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("pending_ts", T.ArrayType(T.LongType())),
-        T.StructField("pending_id", T.ArrayType(T.LongType())),
-        T.StructField("pending_uuid", T.ArrayType(T.StringType())),
-        T.StructField("last_ts", T.LongType()),
-    ]
-)
-
-
-def _flag_group(key, batches, state):
-    """Decide every buffered row older than the watermark; keep the rest."""
-    if state.exists:
-        ts, ids, uuids, last_ts = state.get
-        pending = pd.DataFrame({"ts": list(ts or []), "id": list(ids or []), "uuid": list(uuids or [])})
-    else:
-        pending, last_ts = pd.DataFrame({"ts": [], "id": [], "uuid": []}), None
-    parts = [pending]
-    for pdf in batches:
-        micros = pdf["inserted_at"].astype("datetime64[us]").astype("int64")
-        parts.append(pd.DataFrame({"ts": micros, "id": pdf["id"], "uuid": pdf["uuid"]}))
-    rows = pd.concat(parts, ignore_index=True)
-    rows = rows.astype({"ts": "int64", "id": "Int64"}).sort_values(["ts", "id", "uuid"], kind="stable")
-
-    watermark = state.getCurrentWatermarkMs() * 1000
-    ready = rows[rows["ts"] < watermark]
-    waiting = rows[rows["ts"] >= watermark]
-    out = []
-    prev = last_ts
-    for t, u in zip(ready["ts"].tolist(), ready["uuid"].tolist()):
-        if prev is not None and t - prev < WINDOW_MICROS:
-            out.append((u, int(t - prev)))
-        prev = t
-    last_ts = prev
-
-    if len(waiting) == 0 and (last_ts is None or last_ts + WINDOW_MICROS < watermark):
-        state.remove()
-    else:
-        state.update(
-            (waiting["ts"].tolist(), [int(x) for x in waiting["id"].tolist()], waiting["uuid"].tolist(), last_ts)
-        )
-        next_ts = int(waiting["ts"].min()) if len(waiting) else int(last_ts + WINDOW_MICROS)
-        state.setTimeoutTimestamp(max(next_ts // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(out, columns=["related_uuid", "gap_micros"])
-
-
-def flags(messages: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Streaming flags (related_uuid, gap_micros) of rapid duplicates."""
-    rows = messages.filter(F.col("content").isNotNull() & F.col("inserted_at").isNotNull()).select(
-        "id", "uuid", "masked_from_addr", "direction", "content", "inserted_at"
-    )
-    return (
-        rows.withWatermark("inserted_at", lateness)
-        .groupBy("masked_from_addr", "direction", "content")
-        .applyInPandasWithState(_flag_group, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    )
+FLAGS_SCHEMA = T.StructType([*KEYS_SCHEMA.fields, T.StructField("gap_micros", T.LongType())])
 
 
 def run(
     spark: SparkSession,
     source: str,
     out_root: str,
+    audit_log: DataFrame | None,
     run_at: dt.datetime,
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
-    lateness: str = "1 hour",
 ) -> DataFrame:
-    """Stream the landed message files and append the flags to the audit table."""
-    use_rocksdb_state(spark)
-    stream = flags(file_stream(spark, source, MESSAGES_SCHEMA, pattern, max_files_per_trigger), lateness)
-    log = AppendOnlyTable(spark, f"{out_root}/audit_log")
-    details = F.concat(F.lit("Identical message found within "), seconds_text(F.col("gap_micros")), F.lit(" seconds"))
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            surrogate_key(F.col("related_uuid"), F.lit(DUPLICATE[0])).alias("audit_id"),
-            F.lit(run_at).cast("timestamp").alias("execution_at"),
-            "related_uuid",
-            F.lit(DUPLICATE[0]).alias("check_name"),
-            F.lit(DUPLICATE[1]).alias("severity"),
-            details.alias("issue_details"),
-        )
-        log.append(rows, batch_key(batch_id))
-
-    run_to_end(stream, append, f"{out_root}/checkpoint", output_mode="append")
-    return log.read(AUDIT_LOG_SCHEMA)
+    """Take in the landed message files and return the audit log with all flags up to now."""
+    state = VersionedTable(spark, f"{out_root}/state")
+    day = F.floor(F.unix_seconds("inserted_at") / 86_400)
+
+    def tables() -> tuple[BucketedTable, BucketedTable]:
+        return BucketedTable(state, "keys", KEYS_SCHEMA, day), BucketedTable(state, "flags", FLAGS_SCHEMA, day)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if state.has_version(batch_key(batch_id)):
+            return
+        keys, flags = tables()
+        arrived = run_path(spark, "arrived")
+        # Messages without a time are neither near another one nor before it.
+        audit.message_keys(batch).where("inserted_at IS NOT NULL").write.parquet(arrived)
+        new = spark.read.parquet(arrived)
+        days = keys.buckets_of(new)
+        keys.replace(days, keys.read(days).unionByName(new))
+        decided = sorted({*days, *(d + 1 for d in days)})
+        near = audit.rapid_repeats(keys.read(sorted({*decided, *(d - 1 for d in days)})))
+        flags.replace(decided, near.where(day.isin(decided)))
+        state.write_parts({"keys": keys.listed(), "flags": flags.listed()}, key=batch_key(batch_id))
+
+    run_to_end(file_stream(spark, source, MESSAGES_SCHEMA, pattern, max_files_per_trigger), update, f"{out_root}/checkpoint", "append")
+    merged = VersionedTable(spark, f"{out_root}/audit_log")
+    added = run_path(spark, "new_issues")
+    audit.new_log_rows(audit.repeat_issues(tables()[1].read()), audit_log, run_at).write.parquet(added)
+    merged.write(audit.keyed_upsert(audit_log, spark.read.parquet(added), "audit_id"))
+    return merged.read()

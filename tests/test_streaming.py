@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from helpers import T0, message, messages_df, uid
 from msgflow.operators import audit, lifecycle
-from msgflow.schemas import LIFECYCLE_COLUMNS
+from msgflow.schemas import AUDIT_LOG_SCHEMA, LIFECYCLE_COLUMNS
 from msgflow.streaming import duplicate_audit, hourly_counts, lifecycle_upsert, sessions, snapshot_refresh, status_pivot
 
 RUN = dt.datetime(2024, 4, 1, 6, tzinfo=dt.timezone.utc)
@@ -94,19 +94,37 @@ def test_lifecycle_upsert_status_before_message(spark, small_dir, scratch):
     assert same(out, lifecycle.message_status_history(messages, statuses), LIFECYCLE_COLUMNS)
 
 
-def test_duplicate_audit_stream_matches_batch_up_to_watermark(spark, scratch):
+def test_duplicate_audit_stream_equals_batch_in_any_order(spark, scratch):
     src = f"{scratch}/src"
     os.makedirs(src)
-    rows = [message(i, uid(i), inserted=t) for i, t in enumerate([0, 4, 9, 30, 31, 200, 205], start=1)]
-    rows.append(message(50, uid(50), content="other", inserted=1))
-    land(messages_df(spark, rows[:4]), src, "a")
-    land(messages_df(spark, rows[4:]), src, "b")
-    # A message much later moves the watermark past every row above.
-    land(messages_df(spark, [message(99, uid(99), content="late marker", inserted=99999)]), src, "c")
-    out = duplicate_audit.run(spark, src, f"{scratch}/out", RUN, max_files_per_trigger=1, lateness="10 seconds")
+    midnight = 12 * 3600  # seconds from noon, where the test messages start
+    times = [0, 4, 9, 30, 31, 200, 205, midnight - 3, midnight + 2, midnight + 20, midnight + 86_400 + 1, midnight + 86_399]
+    rows = [message(i, uid(i), inserted=t) for i, t in enumerate(times, start=1)]
+    rows += [message(50, uid(50), content="other", inserted=1), message(51, uid(51), inserted=None), rows[0]]
+    prior = spark.createDataFrame(
+        [("a" * 32, RUN, uid(2), "Duplicate Record", "High", "logged before"), ("b" * 32, RUN, None, "Missing Data", "High", "old")],
+        AUDIT_LOG_SCHEMA,
+    )
+    late, early = rows[1::2], rows[::2]
+    land(messages_df(spark, early), src, "a")
+    duplicate_audit.run(spark, src, f"{scratch}/out", prior, RUN)
+    land(messages_df(spark, late[:3]), src, "b")
+    land(messages_df(spark, late[3:]), src, "c")
+    log = duplicate_audit.run(spark, src, f"{scratch}/out", prior, RUN, max_files_per_trigger=1)
     batch = audit.duplicate_issues(messages_df(spark, rows))
-    assert sorted(r.related_uuid for r in out.collect()) == sorted(r.related_uuid for r in batch.collect())
-    assert same(out.select("related_uuid", "issue_details"), batch.select("related_uuid", "issue_details"))
+    want = audit.keyed_upsert(prior, audit.new_log_rows(batch, prior, RUN), "audit_id")
+    assert batch.count() == 7 and log.count() == 8
+    assert same(log, want)
+
+
+def test_duplicate_audit_stream_over_the_messages_table(spark, small_dir, scratch):
+    messages = spark.read.parquet(f"{small_dir}/messages.parquet")
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    for name, part in zip("abc", split(messages, 3)):
+        land(part, src, name)
+    log = duplicate_audit.run(spark, src, f"{scratch}/out", None, RUN, max_files_per_trigger=1)
+    assert same(log, audit.new_log_rows(audit.duplicate_issues(messages), None, RUN))
 
 
 def test_snapshot_refresh_resumes(spark, small_dir, scratch):
