@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msgflow.operators import audit, outreach, replies, reports
+from msgflow.operators import audit, outreach, replies, reports, trends
 from msgflow.plans.common import lifecycle, table
 
 
@@ -61,3 +61,18 @@ def reach_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrolment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of enrolment, how many contacts still write in the months after it."""
     return outreach.enrolment_retention(lifecycle(spark, data_dir), table(spark, data_dir, "contacts"))
+
+
+def delivery_outages(spark: SparkSession, data_dir: str, min_messages: int = 3) -> DataFrame:
+    """The stretches in which nothing a service number sent arrived."""
+    return trends.delivery_outages(lifecycle(spark, data_dir), min_messages)
+
+
+def inbound_word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words contacts write more or less often than in the week before."""
+    return trends.inbound_word_trends(lifecycle(spark, data_dir))
+
+
+def read_share_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the known read share of each week's messages grows with every day waited."""
+    return trends.read_share_maturity(lifecycle(spark, data_dir), table(spark, data_dir, "statuses"))

@@ -36,6 +36,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, False).close()
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself in the same run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """(full path, modification time in ms) of the files directly below ``path``."""
     fs, hpath = _fs_and_path(spark, path)

@@ -93,12 +93,15 @@ class VersionedTable:
 
     def write_parts(self, parts: dict[str, DataFrame], key: str | None = None) -> str:
         """Write several tables as one version (one commit marker for all)."""
-        key = key or time_key()
-        tag = uuid.uuid4().hex[:8]
-        path = f"{self.root}/v-{key}-{tag}"
+        path = self.stage_parts(parts, key)
+        self.publish(path)
+        return path
+
+    def stage_parts(self, parts: dict[str, DataFrame], key: str | None = None) -> str:
+        """Write several tables as a version that readers don't see yet; returns its path."""
+        path = f"{self.root}/v-{key or time_key()}-{uuid.uuid4().hex[:8]}"
         for name, df in parts.items():
             df.write.mode("errorifexists").format(self.fmt).options(**self.options).save(f"{path}/{name}")
-        fs.touch(self.spark, f"{self.root}/{_MARKERS}/{key}.{tag}")
         return path
 
 

@@ -14,13 +14,14 @@ from msgflow.plans import (
     contact_jobs,
     lifecycle_jobs,
     load_jobs,
+    privacy_jobs,
     quality_jobs,
     report_jobs,
     transform_jobs,
 )
 from msgflow.plans.reference_sql import reference_sql
 
-MODULES = [audit_jobs, check_jobs, contact_jobs, lifecycle_jobs, load_jobs, quality_jobs, report_jobs, transform_jobs]
+MODULES = [audit_jobs, check_jobs, contact_jobs, lifecycle_jobs, load_jobs, privacy_jobs, quality_jobs, report_jobs, transform_jobs]
 JOBS = {}
 for module in MODULES:
     for name in dir(module):
