@@ -6,9 +6,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from msgflow.sources import fs
+from msgflow.sources.quoted import read_quoted
 from msgflow.sources.versioned import VersionedTable
 
 # Cell texts read as missing when a spreadsheet export is ingested with
@@ -36,21 +37,17 @@ SPREADSHEET_NA_VALUES = [
 ]
 
 
+# Quotes in cells are doubled, and no cell text means NULL by itself.
+_CELLS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": ""}
+
+
 def read_headed_csv(spark: SparkSession, path: str, na_values: list[str] | None = None, sep: str = ",") -> DataFrame:
     """A headed CSV read as text columns; NA tokens become NULL and rows that
     are NULL in every column are dropped. Quoted fields may span lines."""
     tokens = SPREADSHEET_NA_VALUES if na_values is None else na_values
-    raw = (
-        spark.read.option("header", "true")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("sep", sep)
-        .option("inferSchema", "false")
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    options = {**_CELLS, "sep": sep}
+    names = spark.read.options(**options, header="true", multiLine="true").csv(path).columns
+    raw = read_quoted(spark, path, StructType([StructField(name, StringType()) for name in names]), options)
     cleaned = raw.select(
         *[F.when(F.col(f"`{c}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns]
     )
@@ -87,16 +84,4 @@ def scan_latest_snapshot(
 ) -> DataFrame:
     """Read only the newest landed file of ``prefix``, bound by position to ``schema``."""
     path = latest_file(spark, directory, prefix)
-    return (
-        spark.read.option("header", "true")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("sep", sep)
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("enforceSchema", "true")
-        .option("mode", "FAILFAST")
-        .schema(schema)
-        .csv(path)
-    )
+    return read_quoted(spark, path, schema, {**_CELLS, "sep": sep, "mode": "FAILFAST"})
