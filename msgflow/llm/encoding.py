@@ -17,16 +17,21 @@ _LETTERS = "a-zß-öø-ÿ"
 # Runs of small Latin letters that end at white space, a full stop or a comma; else all up to white space.
 _PART = re.compile(rf"[{_LETTERS}]++(?=[ \t\r\n.,]|\Z)|[^ \t\r\n]+")
 _WORD = re.compile(rf"[{_LETTERS}]+\Z")
-_REMEMBERED = 250_000
+_REMEMBERED = 500_000
 
 
 class _Parts(dict):
-    """Part of a text -> its number; the ids of a part are learnt when it is first looked up."""
+    """Part of a text -> its number; the ids of a part are learnt when it is first looked up.
+
+    The first ``_REMEMBERED`` parts stay, as common ones come early. Numbers of
+    further parts hold until ``forget`` is called.
+    """
 
     def __init__(self, tokenizer):
         self.tokenizer, self.model = tokenizer, tokenizer.model
         small = [chr(c) for c in range(ord("a"), 256) if _WORD.match(chr(c))]
         self.as_bytes = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in small}
+        self.known = 0
         self.flat = np.empty(1 << 20, np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self.start = np.zeros(_REMEMBERED + 2, np.int32)  # part k has the ids flat[start[k]:start[k + 1]]
 
@@ -35,7 +40,7 @@ class _Parts(dict):
             ids = [t.id for t in self.model.tokenize(part.translate(self.as_bytes))]
         else:
             ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        k = len(self)
+        k = self.known
         begin = int(self.start[k])
         end = begin + len(ids)
         if end > len(self.flat):
@@ -44,9 +49,14 @@ class _Parts(dict):
             self.start = np.concatenate([self.start, np.zeros(len(self.start), np.int32)])
         self.flat[begin:end] = ids
         self.start[k + 1] = end
-        self[part] = k
+        self.known += 1
+        if k < _REMEMBERED:
+            self[part] = k
         return k
 
+    def forget(self) -> None:
+        self.known = len(self)
+
 
 class WordEncoder:
     """Encodes texts with one tokenizer file; remembers a bounded number of parts between texts."""
@@ -66,9 +76,8 @@ class WordEncoder:
             whole = True
         if whole:
             return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        if len(self.parts) > _REMEMBERED:
-            self.parts = _Parts(self.tokenizer)
         parts = self.parts
+        parts.forget()
         at = np.array(list(map(parts.__getitem__, _PART.findall(text.lower()))), np.int64)
         begin = parts.start[at]
         lengths = parts.start[at + 1] - begin
