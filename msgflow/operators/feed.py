@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from msgflow.functions.text import char_length, has_media
 from msgflow.operators.lifecycle import tie_breakers
-from msgflow.operators.ordering import global_row_number
+from msgflow.operators.ordering import number_by_ranges, sort_key
 from msgflow.schemas import MESSAGES_SCHEMA
 
+
 def feed_order() -> list:
     """Time order of the feed: external time (NULL last), id, insertion time
     (NULL last), update time, then the other columns."""
@@ -23,7 +24,8 @@ def feed_order() -> list:
 
 
 def _numbered(messages: DataFrame) -> DataFrame:
-    return global_row_number(messages, feed_order(), name="_feed_number")
+    key = sort_key(F.unix_micros("external_timestamp"), F.col("id"))
+    return number_by_ranges(messages, key, feed_order(), name="_feed_number")
 
 
 def message_feed(messages: DataFrame) -> DataFrame:

@@ -2,26 +2,14 @@
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from msgflow.functions.geo import EARTH_RADIUS_MILES, KM_PER_MILE, haversine_distance
 
-# The per-task code of this module is shipped to Python workers by value, so
-# they need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from msgflow.functions.geo import haversine_distance
 
-# Facilities handed to one task at once by ``nearest_facility``; larger
-# facility tables are split into chunks of at most this size.
-FACILITY_CHUNK_ROWS = 100_000
-# Distance cells computed per block inside a task (bounds task memory).
-BLOCK_CELLS = 4_000_000
+# Levels of the cell index. Cells of level 0 hold the whole globe, and each level
+# halves their edge, down to some 400 m.
+LEVELS = 16
 
 
 def facility_distance(contacts: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -32,86 +20,50 @@ def facility_distance(contacts: DataFrame, facilities: DataFrame) -> DataFrame:
     return joined.select("contact_id", "facility_id", dist.alias("distance_km"))
 
 
-def _haversine_km(lat1, lon1, lat2, lon2):
-    p1, p2 = np.radians(lat1), np.radians(lat2)
-    dlat = np.radians(lat2) - np.radians(lat1)
-    dlon = np.radians(lon2) - np.radians(lon1)
-    a = np.sin(dlat / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dlon / 2) ** 2
-    return 2 * EARTH_RADIUS_MILES * np.arcsin(np.sqrt(a)) * KM_PER_MILE
-
-
-def _nearest_in_group(people: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
-    """For one tile of contacts and one chunk of facilities: each contact's
-    nearest facility in the chunk (ties by smaller id), in vectorised blocks."""
-    if people.empty or places.empty:
-        return pd.DataFrame({"contact_id": [], "facility_id": [], "distance_km": []})
-    places = places.sort_values("facility_id", kind="stable")
-    ids = places["facility_id"].to_numpy(dtype="int64")
-    flat = places["lat"].to_numpy(dtype="float64")
-    flon = places["lon"].to_numpy(dtype="float64")
-    lat = people["lat"].to_numpy(dtype="float64")
-    lon = people["lon"].to_numpy(dtype="float64")
-    step = max(1, BLOCK_CELLS // len(ids))
-    best_id = np.empty(len(people), dtype="int64")
-    best_d = np.empty(len(people), dtype="float64")
-    for s in range(0, len(people), step):
-        e = min(len(people), s + step)
-        d = _haversine_km(lat[s:e, None], lon[s:e, None], flat[None, :], flon[None, :])
-        # Facilities are sorted by id, so argmin picks the smaller id on ties.
-        k = np.argmin(d, axis=1)
-        best_id[s:e] = ids[k]
-        best_d[s:e] = d[np.arange(e - s), k]
-    return pd.DataFrame({"contact_id": people["contact_id"].to_numpy(), "facility_id": best_id, "distance_km": best_d})
+def _in_cells(points: DataFrame, levels: range) -> DataFrame:
+    """One row per point and level, with the cube of space ``x, y, z`` that holds the point on the unit globe.
 
+    Cubes have no seams at the poles or the date line.
+    """
+    lat, lon = F.radians("lat"), F.radians("lon")
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    edge = F.lit(4.0) / F.pow(F.lit(2.0), F.col("level"))
+    leveled = points.withColumn("level", F.explode(F.array(*[F.lit(k) for k in levels])))
+    return leveled.withColumns({name: F.floor((value + 1) / edge) for name, value in axes.items()})
 
-_NEAREST_SCHEMA = T.StructType(
-    [
-        T.StructField("contact_id", T.LongType()),
-        T.StructField("facility_id", T.LongType()),
-        T.StructField("distance_km", T.DoubleType()),
-    ]
-)
 
-# Contacts per tile: each tile meets each facility chunk in one task.
-CONTACT_TILE_ROWS = 500_000
+def _with_neighbours(cells: DataFrame) -> DataFrame:
+    """Each cell, and the 26 around it."""
+    for axis in "xyz":
+        cells = cells.withColumn(axis, F.explode(F.array(*[F.col(axis) + d for d in (-1, 0, 1)])))
+    return cells
 
 
 def nearest_facility(contacts: DataFrame, facilities: DataFrame) -> DataFrame:
     """For each contact with coordinates, the nearest facility with coordinates
     (ties by smaller id) and its distance in km.
 
-    An exact distributed search that never materialises contact-facility
-    pairs as rows and sends no table through the driver: contacts are hashed
-    into tiles, facilities into chunks of at most ``FACILITY_CHUNK_ROWS``
-    (both counts are scalars), and every (tile, chunk) pair meets once in a
-    cogrouped task that computes distances in vectorised blocks. Each contact
-    gets one candidate per chunk; a grouped min keeps the nearest.
+    The finest level on which a facility lies in a cell next to the contact's
+    bounds the distance: it is less than the edge of a cell two levels up. So
+    only facilities in the cells around the contact on that level are compared.
+    Contacts in one place are looked up once, and of facilities in one place
+    only the one with the smallest id counts.
     """
-    spark = contacts.sparkSession
-    people = contacts.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+    located = contacts.where("lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)").select(
         "contact_id", F.col("lat").cast("double"), F.col("lon").cast("double")
     )
-    places = facilities.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        "facility_id", F.col("lat").cast("double"), F.col("lon").cast("double")
-    )
-    n_places = places.count()
-    if n_places == 0:
-        return spark.createDataFrame([], _NEAREST_SCHEMA)
-    chunks = max(1, -(-n_places // FACILITY_CHUNK_ROWS))
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tiles = max(shuffle, -(-people.count() // CONTACT_TILE_ROWS))
-    people_t = people.withColumn("_tile", F.pmod(F.xxhash64("contact_id"), F.lit(tiles)))
-    people_t = people_t.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-    places_t = places.withColumn("_chunk", F.pmod(F.xxhash64("facility_id"), F.lit(chunks)))
-    places_t = places_t.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-    best = (
-        people_t.groupBy("_tile", "_chunk")
-        .cogroup(places_t.groupBy("_tile", "_chunk"))
-        .applyInPandas(_nearest_in_group, _NEAREST_SCHEMA)
-    )
-    if chunks == 1:
-        return best
-    winner = F.min(F.struct("distance_km", "facility_id"))
-    return best.groupBy("contact_id").agg(winner.alias("_b")).select(
-        "contact_id", F.col("_b.facility_id").alias("facility_id"), F.col("_b.distance_km").alias("distance_km")
+    places = (
+        facilities.where("lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)")
+        .groupBy(F.col("lat").cast("double"), F.col("lon").cast("double"))
+        .agg(F.min("facility_id").alias("facility_id"))
+        .toDF("lat", "lon", "facility_id")
     )
+    cell = ["level", "x", "y", "z"]
+    spots = located.select("lat", "lon").distinct()
+    occupied = _with_neighbours(_in_cells(places, range(LEVELS)).select(cell).distinct()).distinct()
+    finest = _in_cells(spots, range(LEVELS)).join(occupied, cell, "left_semi").groupBy("lat", "lon").agg(F.max("level").alias("finest"))
+    around = _in_cells(finest, range(LEVELS)).where("level = greatest(finest - 2, 0)").select("lat", "lon", *cell)
+    near = _with_neighbours(_in_cells(places, range(LEVELS)).withColumnsRenamed({"lat": "f_lat", "lon": "f_lon"}))
+    distance = haversine_distance(F.col("lat"), F.col("lon"), F.col("f_lat"), F.col("f_lon"), unit="km")
+    best = around.join(near, cell).groupBy("lat", "lon").agg(F.min(F.struct(distance.alias("distance_km"), "facility_id")).alias("best"))
+    return located.join(best, ["lat", "lon"]).select("contact_id", "best.facility_id", "best.distance_km")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgflow.functions.time import whole_seconds_between
-from msgflow.operators.ordering import HOT_GROUP_ROWS, global_row_number, largest_group
+from msgflow.operators.ordering import number_in_groups
 
 # Status values that get their own lifecycle column, and the deletion marker.
 PIVOT_STATUSES = ("sent", "delivered", "read", "failed")
@@ -106,24 +106,8 @@ def stage_statuses(statuses: DataFrame) -> DataFrame:
     )
     order = [F.col("status_timestamp").asc_nulls_last(), F.col("status_id").asc_nulls_last()]
     order += tie_breakers(staged.columns, ["status_timestamp", "status_id", "message_uuid"])
-    # Real uuids have a handful of events each: a window per uuid. Events
-    # without a uuid all form one group, which can be large, so that group is
-    # numbered with the range-split whole-table numbering instead.
-    keyed = staged.filter(F.col("message_uuid").isNotNull())
-    if largest_group(keyed, ["message_uuid"]) <= HOT_GROUP_ROWS:
-        w = Window.partitionBy("message_uuid").orderBy(*order)
-        keyed = keyed.withColumn("status_sequence", F.row_number().over(w).cast("bigint"))
-    else:
-        # A hot uuid: number all keyed events in (uuid, time) order across
-        # range-split runs, then subtract each uuid's first number.
-        numbered = global_row_number(keyed, [F.col("message_uuid").asc(), *order], name="_n")
-        first = numbered.groupBy("message_uuid").agg(F.min("_n").alias("_first"))
-        keyed = numbered.join(first, "message_uuid").withColumn(
-            "status_sequence", (F.col("_n") - F.col("_first") + 1).cast("bigint")
-        )
-        keyed = keyed.drop("_n", "_first")
-    orphans = global_row_number(staged.filter(F.col("message_uuid").isNull()), order, name="status_sequence")
-    return keyed.unionByName(orphans.select(*keyed.columns))
+    places = [F.unix_micros("status_timestamp"), F.col("status_id")]
+    return number_in_groups(staged, "message_uuid", places, order, "status_sequence")
 
 
 def status_pivot(statuses: DataFrame) -> DataFrame:

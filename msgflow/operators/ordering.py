@@ -79,6 +79,75 @@ def global_row_number(
     return numbered.drop(_PART, _POS, _LOCAL, "_offset")
 
 
+def sort_key(*columns: Column) -> Column:
+    """One text that sorts like several whole numbers (ascending, NULL last)."""
+    digits = [F.lpad(F.hex(c.cast("long").bitwiseXOR(F.lit(-(2**63)))), 16, "0") for c in columns]
+    return F.concat(*[F.coalesce(d, F.lit("~")) for d in digits])
+
+
+def split_points(df: DataFrame, key: Column, ranges: int) -> list[str]:
+    """Up to ``ranges - 1`` values of ``key`` that cut ``df`` into about equal ranges.
+
+    They come from 20 rows per range, those with the smallest hashes, so the same
+    rows give the same points however they are partitioned.
+    """
+    keys = df.select(key.alias("key"))
+    sample = sorted(r.key for r in keys.orderBy(F.xxhash64("key"), "key").limit(20 * ranges).collect())
+    return sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)}) if sample else []
+
+
+def range_of(key: Column, points: list[str]) -> Column:
+    """How many of the sorted ``points`` are not above ``key``, by binary search."""
+    if not points:
+        return F.lit(0)
+    known = F.split(F.lit(",".join(points)), ",")  # folds into one constant
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(len(points).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= key, at + step).otherwise(at))
+
+
+def number_by_ranges(df: DataFrame, key: Column, order: list[Column], name: str, num_partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..n in ``order``, which has to agree with ``key`` (see ``sort_key``).
+
+    Split points and the number of rows per range are found from the keys alone.
+    They are constants of the plan, so whole rows move once, straight to the task
+    that numbers their range, and a lost task finds the same rows again. Rows
+    with equal keys share a range.
+    """
+    ranges = 4 * _num_partitions(df, num_partitions)
+    at = range_of(key, split_points(df, key, ranges))
+    counts = {r.at: r.n for r in df.groupBy(at.alias("at")).agg(F.count("*").alias("n")).collect()}
+    starts = [sum(n for r, n in counts.items() if r < k) for k in range(max(counts, default=0) + 1)]
+    start = F.get(F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>"), F.col(_PART))
+    in_range = Window.partitionBy(_PART).orderBy(*order)
+    return df.withColumn(_PART, at).withColumn(name, start + F.row_number().over(in_range)).drop(_PART)
+
+
+def number_in_groups(
+    df: DataFrame, group: str, places: list[Column], order: list[Column], name: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Number the rows of each ``group`` (NULL is one) 1..n in ``order``, which starts with the whole numbers ``places``.
+
+    Rows are split as in ``number_by_ranges``, so a group of any size spreads over
+    the tasks. Only groups that a split point cuts need the number of their rows
+    in earlier ranges, and there are fewer of these than split points.
+    """
+    key = sort_key(F.xxhash64(group), *places)
+    points = split_points(df, key, 4 * _num_partitions(df, num_partitions))
+    rows = df.withColumn(_PART, range_of(key, points))
+    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(_PART, group).orderBy(*order)).cast("bigint"))
+    if not points:
+        return numbered.drop(_PART)
+    cut = rows.where(F.substring(key, 1, 16).isin(sorted({p[:16] for p in points}))).groupBy(group, _PART).agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    starts = cut.select(F.col(group).alias("_group"), F.col(_PART).alias("_at"), F.sum("_n").over(earlier).alias("_start"))
+    here = F.col("_group").eqNullSafe(F.col(group)) & (F.col("_at") == F.col(_PART))
+    return (
+        numbered.join(F.broadcast(starts), here, "left")
+        .withColumn(name, F.col(name) + F.coalesce("_start", F.lit(0)))
+        .drop(_PART, "_group", "_at", "_start")
+    )
+
+
 def with_neighbours(
     df: DataFrame,
     order: list[Column],

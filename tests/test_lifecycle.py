@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from helpers import at, message, messages_df, naive, status, statuses_df, uid
 from msgflow.operators import lifecycle, reports
 
@@ -72,15 +73,21 @@ def test_read_fraction_text(spark):
     assert reports.read_fraction(life).first().read_fraction_text == "60.00%"
 
 
-def test_status_numbering_with_a_hot_uuid(spark, monkeypatch):
-    from msgflow.operators import lifecycle as lc
-
-    rows = [status(i, 1, "sent", i % 5, message_uuid=uid(1).upper()) for i in range(1, 30)]
-    rows += [status(100 + i, 2, "read", i, message_uuid=uid(2)) for i in range(3)]
-    rows += [status(200 + i, 3, "read", i, message_uuid=None) for i in range(4)]
-    df = statuses_df(spark, rows)
-    plain = sorted((r.status_id, r.status_sequence) for r in lc.stage_statuses(df).collect())
-    monkeypatch.setattr(lc, "HOT_GROUP_ROWS", 5)
-    hot = sorted((r.status_id, r.status_sequence) for r in lc.stage_statuses(df).collect())
-    assert plain == hot
-    assert sorted(n for i, n in plain if i < 100) == list(range(1, 30))
+@pytest.mark.parametrize("partitions", [1, 3, 50])
+def test_status_numbering_with_hot_uuids(spark, partitions):
+    rows = [status(i, 1, "sent", i % 5, message_uuid=uid(1).upper()) for i in range(1, 300)]
+    rows += [status(1000 + i, 2, "read", -i, message_uuid=None) for i in range(200)]
+    rows += [status(2000 + i, 3, "read", i, message_uuid=uid(i % 40)) for i in range(100)]
+    rows += rows[:2]
+    groups: dict = {}
+    for r in rows:
+        id, _, time, _, message_uuid = r[:5]
+        groups.setdefault(message_uuid and message_uuid.lower(), []).append((time, id))
+    want = sorted((id, n) for group in groups.values() for n, (_, id) in enumerate(sorted(group), 1))
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        got = lifecycle.stage_statuses(statuses_df(spark, rows).repartition(5)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert sorted((r.status_id, r.status_sequence) for r in got) == want
