@@ -113,39 +113,59 @@ def number_by_ranges(df: DataFrame, key: Column, order: list[Column], name: str,
     that numbers their range, and a lost task finds the same rows again. Rows
     with equal keys share a range.
     """
-    ranges = 4 * _num_partitions(df, num_partitions)
-    at = range_of(key, split_points(df, key, ranges))
-    counts = {r.at: r.n for r in df.groupBy(at.alias("at")).agg(F.count("*").alias("n")).collect()}
-    starts = [sum(n for r, n in counts.items() if r < k) for k in range(max(counts, default=0) + 1)]
-    start = F.get(F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>"), F.col(_PART))
+    rows = df.withColumn(_PART, range_of(key, split_points(df, key, 4 * _num_partitions(df, num_partitions))))
+    earlier = Window.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(F.col(_PART).alias("_at")).agg(F.count("*").alias("_n"))
+    starts = counts.select("_at", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))  # one row per range
     in_range = Window.partitionBy(_PART).orderBy(*order)
-    return df.withColumn(_PART, at).withColumn(name, start + F.row_number().over(in_range)).drop(_PART)
+    numbered = rows.withColumn(name, F.row_number().over(in_range)).join(F.broadcast(starts), F.col(_PART) == F.col("_at"))
+    return numbered.withColumn(name, F.col("_start") + F.col(name)).drop(_PART, "_at", "_start")
 
 
-def number_in_groups(
-    df: DataFrame, group: str, places: list[Column], order: list[Column], name: str, num_partitions: int | None = None
-) -> DataFrame:
-    """Number the rows of each ``group`` (NULL is one) 1..n in ``order``, which starts with the whole numbers ``places``.
+def _in_pieces(df: DataFrame, group: str, places: list[Column]) -> tuple[DataFrame, DataFrame]:
+    """``df`` split into ranges by group and ``places``, and those of its rows whose group may lie in several ranges.
 
-    Rows are split as in ``number_by_ranges``, so a group of any size spreads over
-    the tasks. Only groups that a split point cuts need the number of their rows
-    in earlier ranges, and there are fewer of these than split points.
+    There are fewer such groups than split points, and together they have at
+    most two pieces per range.
     """
     key = sort_key(F.xxhash64(group), *places)
-    points = split_points(df, key, 4 * _num_partitions(df, num_partitions))
+    points = split_points(df, key, 4 * _num_partitions(df, None))
     rows = df.withColumn(_PART, range_of(key, points))
-    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(_PART, group).orderBy(*order)).cast("bigint"))
-    if not points:
-        return numbered.drop(_PART)
-    cut = rows.where(F.substring(key, 1, 16).isin(sorted({p[:16] for p in points}))).groupBy(group, _PART).agg(F.count("*").alias("_n"))
-    earlier = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    starts = cut.select(F.col(group).alias("_group"), F.col(_PART).alias("_at"), F.sum("_n").over(earlier).alias("_start"))
+    return rows, rows.where(F.substring(key, 1, 16).isin(sorted({p[:16] for p in points})))
+
+
+def _with_earlier(rows: DataFrame, pieces: DataFrame, group: str, total: Column) -> DataFrame:
+    """Add ``_earlier``: ``total`` over the earlier pieces of the row's group, NULL if there are none."""
+    before = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    known = pieces.select(F.col(group).alias("_group"), F.col(_PART).alias("_at"), total.over(before).alias("_earlier"))
     here = F.col("_group").eqNullSafe(F.col(group)) & (F.col("_at") == F.col(_PART))
-    return (
-        numbered.join(F.broadcast(starts), here, "left")
-        .withColumn(name, F.col(name) + F.coalesce("_start", F.lit(0)))
-        .drop(_PART, "_group", "_at", "_start")
-    )
+    return rows.join(F.broadcast(known), here, "left").drop("_group", "_at")
+
+
+def number_in_groups(df: DataFrame, group: str, places: list[Column], order: list[Column], name: str) -> DataFrame:
+    """Number the rows of each ``group`` (NULL is one) 1..n in ``order``, which starts with the whole numbers ``places``.
+
+    Rows are split as in ``number_by_ranges``, so a group of any size spreads over the tasks.
+    """
+    rows, cut = _in_pieces(df, group, places)
+    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(_PART, group).orderBy(*order)).cast("bigint"))
+    pieces = cut.groupBy(group, _PART).agg(F.count("*").alias("_n"))
+    numbered = _with_earlier(numbered, pieces, group, F.sum("_n"))
+    return numbered.withColumn(name, F.col(name) + F.coalesce("_earlier", F.lit(0))).drop(_PART, "_earlier")
+
+
+def previous_in_group(df: DataFrame, group: str, places: list[Column], order: list[str], name: str) -> DataFrame:
+    """Add the first column of ``order`` from the row before in each ``group``; NULL for the first row.
+
+    Rows are ordered (ascending, NULL last) and split as in ``number_in_groups``.
+    """
+    rows, cut = _in_pieces(df, group, places)
+    here = Window.partitionBy(_PART, group).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    # The order is ascending, so the last value of earlier pieces is their greatest.
+    pieces = cut.groupBy(group, _PART).agg(F.max(order[0]).alias("_last"))
+    before = F.lag(F.struct(F.col(order[0]).alias("value"))).over(here)
+    linked = _with_earlier(rows.withColumn(name, before), pieces, group, F.max("_last"))
+    return linked.withColumn(name, F.coalesce(name, F.struct("_earlier"))["value"]).drop(_PART, "_earlier")
 
 
 def with_neighbours(

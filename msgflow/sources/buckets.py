@@ -37,7 +37,10 @@ class BucketedTable:
         self.folders = {} if listed is None else {r.bucket: r.folder for r in listed.collect()}
 
     def listed(self) -> DataFrame:
-        return self.spark.createDataFrame(list(self.folders.items()), "bucket long, folder string").coalesce(1)
+        lines = F.explode(F.split(F.lit("\n".join(f"{b} {f}" for b, f in self.folders.items())), "\n")).alias("line")
+        cut = F.split("line", " ", 2)
+        entries = self.spark.range(0, 1, 1, 1).select(lines).where("line <> ''")
+        return entries.select(cut[0].cast("long").alias("bucket"), cut[1].alias("folder"))
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         return [r[0] for r in rows.select(self.bucket).distinct().collect()]

@@ -6,6 +6,8 @@ unlike Python's ``os`` functions, which only see the local machine.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +68,14 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short hash of every file (path, size, modification time) below ``paths``.
 
     Equal fingerprints mean the inputs have not changed, so a table derived
-    from them can be reused. Spark lists the files, in parallel where there are
-    many, and reads none of them.
+    from them can be reused. If all paths are single files, their status is enough;
+    else Spark lists the files, in parallel where there are many, and reads none
+    of them.
     """
+    found = [fs.getFileStatus(hpath) for fs, hpath in (_fs_and_path(spark, path) for path in paths)]
+    if all(status.isFile() for status in found):
+        named = [f"{s.getPath().toString()} {s.getLen()} {s.getModificationTime()}" for s in found]
+        return f"{len(found)}-{hashlib.sha256(chr(10).join(named).encode()).hexdigest()[:16]}"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     entry = F.xxhash64("path", "length", "modificationTime")
     count, total = files.agg(F.count("*"), F.coalesce(F.sum(entry.cast("decimal(38,0)")), F.lit(0))).first()
