@@ -165,7 +165,7 @@ def previous_in_group(df: DataFrame, group: str, places: list[Column], order: li
     pieces = cut.groupBy(group, _PART).agg(F.max(order[0]).alias("_last"))
     before = F.lag(F.struct(F.col(order[0]).alias("value"))).over(here)
     linked = _with_earlier(rows.withColumn(name, before), pieces, group, F.max("_last"))
-    return linked.withColumn(name, F.coalesce(name, F.struct("_earlier"))["value"]).drop(_PART, "_earlier")
+    return linked.withColumn(name, F.coalesce(name, F.struct(F.col("_earlier").alias("value")))["value"]).drop(_PART, "_earlier")
 
 
 def with_neighbours(
