@@ -261,9 +261,17 @@ def test_repeated_vectors_leave_room_for_others(spark):
     assert [r.vec_id for r in got] == list(range(1, 11))
 
 
-def test_quality_finds_held_out_junk(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    scored = score_quality(spark.read.parquet(f"{folder}/documents.parquet"))
-    both = scored.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").toPandas()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quality_finds_held_out_junk(spark, data_root, folder):
+    docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
+    both = score_quality(docs).join(spark.read.parquet(f"{data_root}/{folder}/labels.parquet"), "doc_id").toPandas()
     share = both.groupby("quality")["good"].mean()
-    assert share[1] > 0.95 and share[0] < 0.5
+    assert share[1] > 0.95 and share[0] <= 0.1
+
+
+def test_quality_of_odd_rows(spark, nothing):
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "one line of quite normal words"), (4, "one line of quite normal words"), (None, "more words")]
+    got = score_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows) and all(r.score == 0 and not r.good for r in got if r.doc_id in (1, 2, 3))
+    assert len({r.score for r in got if r.doc_id == 4}) == 1
+    assert score_quality(nothing).count() == 0
