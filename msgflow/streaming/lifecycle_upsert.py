@@ -10,7 +10,8 @@ orders all updates. Each micro-batch:
   replaces them in the lifecycle table.
 
 A status that arrives before its message waits in the pivot table and is
-applied when the message arrives. All three tables form one version under the
+applied when the message arrives. Only the buckets of the tables that hold
+touched ids are read and written. All three tables form one version under the
 batch id, so a replay after a restart applies nothing twice.
 """
 
@@ -18,19 +19,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 from msgflow.operators.lifecycle import (
+    PIVOT_STATUSES,
+    STAGED_MESSAGE_COLUMNS,
     lifecycle_rows,
     merge_pivots,
     pick_latest,
     stage_messages,
     status_pivot,
 )
-from msgflow.schemas import LIFECYCLE_COLUMNS, MESSAGES_SCHEMA, STATUSES_SCHEMA
+from msgflow.schemas import LIFECYCLE_COLUMNS, LIFECYCLE_SCHEMA, MESSAGES_SCHEMA, STATUSES_SCHEMA
+from msgflow.session import run_path
+from msgflow.sources.buckets import BucketedTable, hashed
 from msgflow.sources.versioned import VersionedTable, batch_key
 from msgflow.streaming.common import file_stream, run_to_end
 
 _KIND = "_kind"
+_TYPES = {"message_id": "id", "message_uuid": "uuid", "masked_sender": "masked_from_addr"}
+_LATEST_SCHEMA = StructType([StructField(c, MESSAGES_SCHEMA[_TYPES.get(c, c)].dataType) for c in STAGED_MESSAGE_COLUMNS])
+_PIVOT_SCHEMA = StructType(
+    [
+        StructField("message_id", LongType()),
+        *[StructField(f"{status}_at", TimestampType()) for status in PIVOT_STATUSES],
+        StructField("is_deleted_status", IntegerType()),
+    ]
+)
 
 
 def _tagged(df: DataFrame, kind: str, prefix: str) -> DataFrame:
@@ -42,12 +57,6 @@ def _untag(batch: DataFrame, kind: str, prefix: str, schema) -> DataFrame:
     return rows.select(*[F.col(f"{prefix}{f.name}").alias(f.name) for f in schema.fields])
 
 
-def _replace(current: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
-    if current is None:
-        return updates
-    return current.join(updates.select(key).distinct(), key, "left_anti").unionByName(updates)
-
-
 def run(
     spark: SparkSession,
     messages_source: str,
@@ -62,37 +71,38 @@ def run(
     union = _tagged(m, "m", "m_").unionByName(_tagged(s, "s", "s_"), allowMissingColumns=True)
     store = VersionedTable(spark, f"{out_root}/tables")
 
+    def tables() -> list[BucketedTable]:
+        return [
+            BucketedTable(store, "latest", _LATEST_SCHEMA, hashed("message_id")),
+            BucketedTable(store, "pivot", _PIVOT_SCHEMA, hashed("message_id")),
+            BucketedTable(store, "lifecycle", LIFECYCLE_SCHEMA, hashed("original_id")),
+        ]
+
     def update(batch: DataFrame, batch_id: int) -> None:
         key = batch_key(batch_id)
         if store.has_version(key):
             return
-        batch = batch.persist()
-        new_versions = stage_messages(_untag(batch, "m", "m_", MESSAGES_SCHEMA))
-        new_pivot = status_pivot(_untag(batch, "s", "s_", STATUSES_SCHEMA))
-        touched = new_versions.select("message_id").unionByName(new_pivot.select("message_id")).distinct()
-
-        old_latest = store.read(part="latest")
-        old_pivot = store.read(part="pivot")
-        cand = new_versions if old_latest is None else old_latest.join(
-            touched, "message_id", "left_semi"
-        ).unionByName(new_versions)
-        latest_touched = pick_latest(cand).persist()
-        pcand = new_pivot if old_pivot is None else old_pivot.join(touched, "message_id", "left_semi").unionByName(
-            new_pivot
-        )
-        pivot_touched = merge_pivots(pcand).persist()
-        rows = lifecycle_rows(latest_touched, pivot_touched).select(*LIFECYCLE_COLUMNS)
-
-        store.write_parts(
-            {
-                "latest": _replace(old_latest, latest_touched, "message_id"),
-                "pivot": _replace(old_pivot, pivot_touched, "message_id"),
-                "lifecycle": _replace(store.read(part="lifecycle"), rows, "original_id"),
-            },
-            key=key,
-        )
-        for df in (latest_touched, pivot_touched, batch):
-            df.unpersist()
+        # Written first, as each is read several times.
+        folder = run_path(spark, "upsert")
+
+        def stored(rows: DataFrame, name: str) -> DataFrame:
+            rows.write.parquet(f"{folder}/{name}")
+            return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+        versions = stored(stage_messages(_untag(batch, "m", "m_", MESSAGES_SCHEMA)), "versions")
+        events = stored(status_pivot(_untag(batch, "s", "s_", STATUSES_SCHEMA)), "events")
+        touched = stored(versions.select("message_id").union(events.select("message_id")).distinct(), "touched")
+
+        latest, pivot, lifecycle = tables()
+        buckets = latest.buckets_of(touched)
+        known = lambda table: table.read(buckets).join(touched, "message_id", "left_semi")
+        newest = stored(pick_latest(known(latest).unionByName(versions)), "newest")
+        times = stored(merge_pivots(known(pivot).unionByName(events)), "times")
+        rows = stored(lifecycle_rows(newest, times).select(*LIFECYCLE_COLUMNS), "rows")
+        latest.upsert(newest, "message_id")
+        pivot.upsert(times, "message_id")
+        lifecycle.upsert(rows, "original_id")
+        store.write_parts({"latest": latest.listed(), "pivot": pivot.listed(), "lifecycle": lifecycle.listed()}, key=key)
 
     run_to_end(union, update, f"{out_root}/checkpoint", output_mode="append")
-    return store.read(part="lifecycle")
+    return tables()[2].read()
