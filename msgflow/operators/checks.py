@@ -267,13 +267,33 @@ def check_fewer_rows(a: DataFrame, b: DataFrame, group_by: list[str] | None = No
     return with_delta.withColumn("failures", total)
 
 
-def check_equality(a: DataFrame, b: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Symmetric set difference of two tables (duplicates ignored, NULL is a value)."""
+def differing_parts(a: DataFrame, b: DataFrame, parts: int) -> list[int]:
+    """Which ``parts`` of two tables, cut by a hash of the row, don't hold the same rows equally often.
+
+    Only a count and a digest per part and table are exchanged.
+    """
+    h = F.xxhash64(*a.columns)
+    digest = [F.count("*").alias("n"), F.sum(F.shiftrightunsigned(h, 32)).alias("high"), F.sum(h.bitwiseAND(0xFFFFFFFF)).alias("low")]
+    digests = [rows.groupBy(F.pmod(h, F.lit(parts)).alias("part")).agg(*digest) for rows in (a, b)]
+    same = digests[0].unionByName(digests[1]).groupBy("part", "n", "high", "low").count().where("count = 1")
+    return sorted({r.part for r in same.select("part").collect()})
+
+
+def check_equality(a: DataFrame, b: DataFrame, columns: list[str] | None = None, parts: int = 1024) -> DataFrame:
+    """Symmetric set difference of two tables (duplicates ignored, NULL is a value).
+
+    Digests of ``parts`` are compared first, so where the tables agree no row is
+    shuffled. The rest is grouped once, with repeats combined before the shuffle.
+    """
     cols = columns or a.columns
-    sa, sb = a.select(*cols), b.select(*cols)
-    a_minus_b = sa.subtract(sb).withColumn("which_diff", F.lit("a_minus_b"))
-    b_minus_a = sb.subtract(sa).withColumn("which_diff", F.lit("b_minus_a"))
-    return a_minus_b.unionByName(b_minus_a)
+    sides = [a.select(*cols), b.select(*cols)]
+    differ = differing_parts(*sides, parts)
+    part = F.pmod(F.xxhash64(*cols), F.lit(parts))
+    if len(differ) < parts:
+        sides = [rows.where(part.isin(differ)) for rows in sides]
+    tagged = sides[0].withColumn("which_diff", F.lit("a_minus_b")).unionByName(sides[1].withColumn("which_diff", F.lit("b_minus_a")))
+    found = tagged.groupBy(*cols).agg(F.min("which_diff").alias("which_diff"), F.max("which_diff").alias("_last"))
+    return found.where("which_diff = _last").drop("_last")
 
 
 def check_cardinality_equality(a: DataFrame, column_a: str, b: DataFrame, column_b: str, name: str | None = None) -> DataFrame:

@@ -144,6 +144,17 @@ def test_equality_is_a_set_difference(spark):
     assert got == [("", "a_minus_b"), ("y", "a_minus_b"), ("z", "b_minus_a")]
 
 
+def test_only_parts_that_differ_are_compared(spark):
+    rows = [(i % 50, None if i % 7 == 0 else str(i)) for i in range(500)]
+    a = spark.createDataFrame(rows, "k int, v string")
+    b = spark.createDataFrame(rows[::-1], "k int, v string")
+    assert checks.differing_parts(a, b, 64) == [] and checks.check_equality(a, b).isEmpty()
+    changed = spark.createDataFrame([*rows[:-1], (7, "new")], "k int, v string")
+    assert 1 <= len(checks.differing_parts(a, changed, 64)) <= 2
+    got = {tuple(r) for r in checks.check_equality(a, changed).collect()}
+    assert got == {(*rows[-1], "a_minus_b"), (7, "new", "b_minus_a")}
+
+
 def test_cardinality_equality(spark):
     a = spark.createDataFrame([(1,), (1,), (2,)], "k int")
     b = spark.createDataFrame([(1,), (2,), (2,)], "k int")
