@@ -3,11 +3,13 @@
 Each ``<query>.sql`` file beside the job modules is one DuckDB SELECT over the
 tables of a data folder registered under their own names. Files that read the
 lifecycle table refer to a relation named ``lifecycle``, defined once in
-``lifecycle.sql`` and prepended as a common table expression.
+``lifecycle.sql`` and prepended as a common table expression. A line
+``-- include: <name>`` stands for the text of another file.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -17,7 +19,8 @@ def _read(name: str) -> str | None:
     path = _HERE / f"{name}.sql"
     if not path.exists():
         return None
-    return path.read_text().strip().rstrip(";")
+    text = path.read_text().strip().rstrip(";")
+    return re.sub(r"^-- include: (\w+)$", lambda found: _read(found[1]), text, flags=re.MULTILINE)
 
 
 def reference_sql(name: str) -> str | None:

@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from msgflow.operators import audit, outreach, replies, reports, trends
+from msgflow.operators import audit, daily_users, outreach, replies, reports, trends
 from msgflow.plans.common import lifecycle, table
+from msgflow.session import run_path
+from msgflow.sources.versioned import VersionedTable
 
 
 def weekly_user_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekly_user_trends(lifecycle(spark, data_dir))
 
 
+def weekly_users_by_day(
+    spark: SparkSession, data_dir: str, users_root: str | None = None, since: dt.date | None = None
+) -> DataFrame:
+    """Weekly users from bitmaps kept per day at ``users_root``; only days from ``since`` on are counted again."""
+    store = VersionedTable(spark, users_root or run_path(spark, "daily_users"))
+    rows = lifecycle(spark, data_dir)
+    daily_users.take_in_days(store, rows if since is None else rows.where(F.to_date("message_created_at") >= F.lit(since)))
+    return daily_users.weekly_users(store)
+
+
 def read_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.read_fraction(lifecycle(spark, data_dir))
 
