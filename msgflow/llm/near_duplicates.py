@@ -5,14 +5,18 @@ many of them has no partner and is done. The others are indexed by prefixes of
 their shingles, rarest first. A rare shingle is an index entry of its own.
 Frequent shingles are dealt into classes and enter as combinations of two of a
 class; the prefix is extended until similar documents must share an entry.
-Documents that share entries are verified on the whole sets, cluster by cluster
-or entry by entry, whichever takes fewer comparisons. Large groups are verified
-in blocks of bounded size, so none has to fit one task.
+Documents that share entries are compared, cluster by cluster or entry by entry,
+whichever takes fewer comparisons. Common phrases bring a document into many such
+groups, so only a short outline of its set goes there, which rules out most
+partners and never a similar one. What remains is verified on the whole sets,
+which are sent once. Large groups are compared in blocks of bounded size, so none
+has to fit one task.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -29,6 +33,7 @@ _ODD = 0x9E3779B97F4A7C15
 _TURN = np.array([pow(_ODD, k, 1 << 64) for k in range(1 << 10)], np.uint64)
 _FREQUENT = 16  # shingles in more places than this are indexed in pairs
 _CELL = 2048  # documents verified together
+_SENT = np.uint64(0xFFFFFFFFFF000000)  # bits that tell if a shingle is repeated; a false match only costs work
 _ROWS, _COLUMNS = 256, 512  # of these, documents and shingles in one piece of the comparison
 
 
@@ -103,6 +108,30 @@ def index_entries(shared: np.ndarray, places: np.ndarray, count: int, percent: i
     return np.unique(np.concatenate(entries))
 
 
+def outline_cells(count: int) -> int:
+    """The length of the outline of a set of ``count`` shingles."""
+    return max(128, (1 << int(count).bit_length()) // 2)
+
+
+def outline(shared: np.ndarray, cells: int) -> np.ndarray:
+    """How many shingles fall into each cell. The smaller counts of two sets add up to at least what they share."""
+    return np.minimum(np.bincount((shared & np.uint64(cells - 1)).astype(np.int64), minlength=cells), 255).astype(np.uint8)
+
+
+def from_outlines(outlines: list[bytes]) -> list[np.ndarray]:
+    """Sets that have as many elements in common as the outlines allow, all folded to the shortest."""
+    cells, out = min(map(len, outlines)), []
+    for packed in outlines:
+        counts = np.frombuffer(packed, np.uint8).reshape(-1, cells).sum(0, dtype=np.int64)
+        turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        out.append((turn * cells + np.repeat(np.arange(cells), counts)).astype(np.uint64))
+    return out
+
+
+def from_tokens(tokens: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(t, np.uint64) for t in tokens]
+
+
 def linked(sets: list[np.ndarray], counts: np.ndarray, percent: int) -> np.ndarray:
     """Which pairs of sets are similar; ``sets`` hold what others may share, ``counts`` the full sizes."""
     tokens, column = np.unique(np.concatenate(sets), return_inverse=True)
@@ -125,13 +154,13 @@ def linked(sets: list[np.ndarray], counts: np.ndarray, percent: int) -> np.ndarr
     return similar
 
 
-def _verify(part: pd.DataFrame, percent: int) -> pd.DataFrame:
+def _verify(part: pd.DataFrame, percent: int, read: Callable) -> pd.DataFrame:
     """Link every document to the smallest one it reaches within its cell."""
     out = []
     for _, cell in part.groupby(["group", "low", "high"]):
         if len(cell) > 1:
             ids = cell["rep"].to_numpy(np.int64)
-            link = linked([np.frombuffer(t, np.uint64) for t in cell["tokens"]], cell["n_shingles"].to_numpy(float), percent)
+            link = linked(read(cell["held"].to_list()), cell["n_shingles"].to_numpy(float), percent)
             np.fill_diagonal(link, True)
             label, before = ids, None
             while before is None or (label != before).any():
@@ -163,6 +192,23 @@ def groups_to_verify(entries: DataFrame) -> DataFrame:
     )
 
 
+def links_within(groups: DataFrame, sets: DataFrame, read: Callable, percent: int, tasks: int) -> DataFrame:
+    """``a, b``: links that connect the similar documents of each group.
+
+    ``groups`` has ``rep, group`` and ``sets`` has ``rep, n_shingles, held``, where ``read`` turns ``held`` into sets.
+    """
+    parts = groups.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
+    cells = (
+        groups.join(parts.select("group", F.ceil(F.col("n") / F.lit(_CELL)).cast("int").alias("parts")), "group")
+        .withColumn("own", F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+        .select("rep", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .join(sets, "rep")
+        .withColumn("task", F.pmod(F.xxhash64("group", "low", "high"), F.lit(tasks)).cast("int"))
+    )
+    return cells.groupBy("task").applyInPandas(lambda part: _verify(part, percent, read), "a long, b long")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -182,7 +228,7 @@ def near_duplicate_groups(
     blocks, count = spread.in_blocks(docs, id_col, text_col, block_bytes)
 
     def send(part: pd.DataFrame) -> pd.DataFrame:
-        return spread.pack(int(part["block"].iloc[0]), np.concatenate([shingles(t, width) for t in part["text"]]), count)
+        return spread.pack(int(part["block"].iloc[0]), np.concatenate([shingles(t, width) for t in part["text"]]) & _SENT, count)
 
     def index(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         hashes, counts, _ = spread.unpack(answers)
@@ -191,7 +237,7 @@ def near_duplicate_groups(
         ends = np.cumsum([len(s) for s in sets])
         every = np.concatenate([*sets, np.zeros(0, np.uint64)])
         places = np.ones(len(every), np.uint8)
-        at, which = repeated.find(every)
+        at, which = repeated.find(every & _SENT)
         places[at] = counts[which]
         out = []
         for doc_id, own, end in zip(part["doc_id"], sets, ends, strict=True):
@@ -200,12 +246,15 @@ def near_duplicate_groups(
             entries = index_entries(shared, spread_of[spread_of > 1], len(own), percent)
             may_link = len(entries) > 0
             digest = hashlib.sha1(own.tobytes()).digest() if may_link else None
-            out.append((doc_id, len(own), digest, shared.tobytes() if may_link else None, entries.astype(np.int64)))
-        return pd.DataFrame(out, columns=["doc_id", "n_shingles", "same", "tokens", "entries"])
+            # Partners may differ in size by a factor, so they meet under the outline length of the smaller.
+            cells = sorted({outline_cells(len(own)), outline_cells(-(-percent * len(own) // 100))})
+            held = (shared.tobytes(), outline(shared, cells[-1]).tobytes()) if may_link else (None, None)
+            out.append((doc_id, len(own), digest, *held, cells, entries.astype(np.int64)))
+        return pd.DataFrame(out, columns=["doc_id", "n_shingles", "same", "tokens", "outline", "cells", "entries"])
 
     path = run_path(spark, "shingles")
     sent = blocks.groupBy("block").applyInPandas(send, spread.SENT)
-    schema = "doc_id string, n_shingles long, same binary, tokens binary, entries array<long>"
+    schema = "doc_id string, n_shingles long, same binary, tokens binary, outline binary, cells array<int>, entries array<long>"
     spread.with_answers(blocks, spread.repeated(sent), index, schema).withColumn(
         "doc_id", F.col("doc_id").cast("long")
     ).write.parquet(path)
@@ -214,18 +263,15 @@ def near_duplicate_groups(
     # Equal sets are one document from here on, named by its smallest identifier.
     same = rows.where("same IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("rep")).where("rep IS NOT NULL")
     reps = rows.join(same.withColumnRenamed("rep", "doc_id"), ["same", "doc_id"]).dropDuplicates(["doc_id"])
-    entries = reps.select(F.col("doc_id").alias("rep"), F.explode("entries").alias("entry"))
-    groups = groups_to_verify(entries).checkpoint()
-    parts = groups.groupBy("group").agg(F.ceil(F.count("*") / F.lit(_CELL)).cast("int").alias("parts"))
-    cells = (
-        groups.join(parts, "group")
-        .withColumn("own", F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int"))
-        .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-        .select("rep", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .join(reps.select(F.col("doc_id").alias("rep"), "n_shingles", "tokens"), "rep")
-        .withColumn("task", F.pmod(F.xxhash64("group", "low", "high"), F.lit(8 * count)).cast("int"))
-    )
-    links = cells.groupBy("task").applyInPandas(lambda part: _verify(part, percent), "a long, b long")
+    reps = reps.withColumnRenamed("doc_id", "rep")
+    groups = groups_to_verify(reps.select("rep", F.explode("entries").alias("entry")))
+    by_size = groups.join(reps.select("rep", F.explode("cells").alias("cells")), "rep")
+    by_size = by_size.select("rep", F.xxhash64("group", "cells").alias("group")).checkpoint()
+    outlines = reps.select("rep", "n_shingles", F.col("outline").alias("held"))
+    likely = components(links_within(by_size, outlines, from_outlines, percent, 8 * count)).toDF("rep", "group")
+    likely = likely.union(likely.select("group", "group").distinct())
+    sets = reps.select("rep", "n_shingles", F.col("tokens").alias("held"))
+    links = links_within(likely, sets, from_tokens, percent, 8 * count)
     found = components(links)
     alone = rows.where("same IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return alone.union(

@@ -135,6 +135,32 @@ def test_long_chains_are_compared_entry_by_entry(spark):
     assert sorted(map(sorted, groups.values())) == [*([i, i + 1] for i in range(299)), [*range(400, 430)]]
 
 
+def test_outlines_rule_out_unlike_sets_only():
+    r = np.random.default_rng(4)
+    draw = lambda n: r.integers(0, 1 << 63, n).astype(np.uint64)
+    base = draw(300)
+    sets = [base, base[:270], base[:240], base[20:275], *(np.append(base[:150], draw(n)) for n in (100, 120, 150))]
+    counts = np.array([len(s) for s in sets], float)
+    outlines = [near_duplicates.outline(s, near_duplicates.outline_cells(len(s))).tobytes() for s in sets]
+    similar = near_duplicates.linked(sets, counts, 80)
+    likely = near_duplicates.linked(near_duplicates.from_outlines(outlines), counts, 80)
+    assert len({*map(len, outlines)}) == 2 and similar[0, 2] and likely[similar].all()
+    assert not likely[:4, 4:].any()
+
+
+def test_whole_sets_are_sent_once(spark, monkeypatch):
+    # Made-up documents: all share short phrases with many others, and two are near copies.
+    r, sent = random.Random(6), []
+    phrases = [" ".join(f"p{i}w{k}" for k in range(7)) for i in range(30)]
+    texts = [" ".join(f"{r.choice(phrases)} d{n}x{k}" for k in range(40)) for n in range(60)]
+    texts.append(texts[0] + " changed")
+    links_within = near_duplicates.links_within
+    monkeypatch.setattr(near_duplicates, "links_within", lambda groups, *rest: sent.append(groups) or links_within(groups, *rest))
+    got = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 60 for i in range(61)}
+    assert sorted(r.rep for r in sent[-1].collect()) == [0, 60]
+
+
 def test_comparison_in_pieces(monkeypatch):
     monkeypatch.setattr(near_duplicates, "_ROWS", 3)
     monkeypatch.setattr(near_duplicates, "_COLUMNS", 4)
