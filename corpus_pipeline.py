@@ -21,12 +21,15 @@ from msgflow.session import run_path
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or letters.
+    """Drop documents without letters and those whose language can't be told.
 
-    The others stay even if no document names its language, so that there was nothing to learn from.
+    A language is identified if it gets at least half of the probability; mixed
+    or garbled text stays below. All texts with letters stay if no document
+    names its language, so that there was nothing to learn from.
     """
     found = identify_languages(docs, learn_from=F.lit(True), with_row=True)
-    return found.where((F.col("lang_pred") != UNDETERMINED) | F.col("row.text").rlike(r"\p{L}")).select("row.*")
+    told = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") >= 0.5)
+    return found.where(F.col("row.text").rlike(r"\p{L}") & told).select("row.*")
 
 
 def with_places(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -236,6 +236,17 @@ def test_texts_stay_where_no_language_is_known(spark, scratch):
     assert {r.doc_id for r in keep_identified(spark, docs, scratch).collect()} == {1, 2}
 
 
+def test_texts_in_no_single_language_are_dropped(spark, scratch):
+    # Made-up languages of different letters; the last text is a third of each.
+    r = random.Random(8)
+    write = lambda letters, n: " ".join("".join(r.choices(letters, k=5)) for _ in range(n))
+    letters = {"aa": "abcdef", "bb": "ghijkl", "cc": "mnopqr"}
+    rows = [(i, write(letters[lang], 60), lang) for i, lang in enumerate([*letters] * 30)]
+    rows.append((90, " ".join(write(some, 60) for some in letters.values()), None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_identified(spark, docs, scratch).collect()} == {*range(90)}
+
+
 def test_personal_data_adds_to_strict_matches(spark, nothing):
     # Addresses and numbers are made up for this test.
     texts = ["mail a.b@example.com now", "ip 10.0.0.1 or 10.0.0.999", "card 4111 1111 1111 1111", "call +1 (555) 010-9999.", None, "", "plain words 12"]
